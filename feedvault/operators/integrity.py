@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvault import catalog
@@ -37,128 +37,166 @@ def _union(frames: list[DataFrame], spark, schema: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def primary_key_violations(load: DeliveryLoad) -> list[DataFrame]:
-    out = []
+def _lit_snap(load: DeliveryLoad) -> Column:
+    return F.lit(load.snap_id).cast("bigint").alias("snap_id")
+
+
+def primary_key_violations(load: DeliveryLoad) -> DataFrame:
+    """Key values held by more than one candidate row, over all tables in one aggregation.
+
+    Keys are compared as text arrays (an int's decimal text is exact), so every table's
+    keys share one shuffle; NULL key parts are left to the not-null check.
+    """
+    parts = []
     for name, t in load.tables.items():
         s = t.spec
         if s.kind == "marker":
             continue  # equal versions merge into one stored row
         c = t.candidates.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in s.key]))
-        g = c.groupBy(*s.key).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
-        out.append(
-            g.select(
-                F.lit(load.snap_id).cast("bigint").alias("snap_id"),
-                F.lit(name).alias("table_name"),
-                F.array(*[F.col(k).cast("string") for k in s.key]).alias("key_values"),
-                "occurrences",
-            )
-        )
-    return out
-
-
-def not_null_violations(load: DeliveryLoad) -> list[DataFrame]:
-    out = []
-    for name, t in load.tables.items():
-        req = t.spec.required_columns
-        counts = t.candidates.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in req])
-        stacked = counts.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in req]))
-        ).select("col.*")
-        out.append(
-            stacked.where("null_rows > 0").select(
-                F.lit(load.snap_id).cast("bigint").alias("snap_id"), F.lit(name).alias("table_name"),
-                "column_name", "null_rows",
-            )
-        )
-    return out
-
-
-def foreign_key_violations(load: DeliveryLoad, include_filtered: bool = False) -> list[DataFrame]:
-    """References the loader does not filter; filtered ones hold by construction."""
-    out = []
-    for name, t in load.tables.items():
-        for fk in t.spec.foreign_keys:
-            if fk.filtered and not include_filtered:
-                continue
-            parents = load.parent_ids(fk.parent).select(F.col("id").alias("_parent_id"))
-            refs = t.candidates.where(F.col(fk.column).isNotNull())
-            missing = refs.join(parents, F.col(fk.column) == F.col("_parent_id"), "left_anti")
-            out.append(
-                missing.groupBy(F.col(fk.column).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(load.snap_id).cast("bigint").alias("snap_id"), F.lit(name).alias("table_name"),
-                    F.lit(fk.column).alias("column_name"), F.lit(fk.parent).alias("parent_table"), "value", "rows",
-                )
-            )
-    return out
-
-
-def _problems(s: catalog.TableSpec) -> list:
-    """(column, raw value, problem or NULL) structs for every checked column of a candidate row."""
+        parts.append(c.select(F.lit(name).alias("table_name"), F.array(*[F.col(k).cast("string") for k in s.key]).alias("key_values")))
+    if not parts:
+        return load.before.spark.createDataFrame([], PK_SCHEMA)
+    keys = reduce(DataFrame.unionAll, parts)
+    g = keys.groupBy("table_name", "key_values").agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
+    return g.select(_lit_snap(load), "table_name", "key_values", "occurrences")
+
+
+def _problem_items(s: catalog.TableSpec) -> list[Column]:
+    """(check, column, raw value, problem) structs for every checked column of a candidate row;
+    ``problem`` is NULL where the value is fine."""
     items = []
+    for c in s.columns:
+        if c.required or c.name in s.key:
+            items.append(("not null", c.name, F.lit(None).cast("string"), F.when(F.col(c.name).isNull(), F.lit("null"))))
     for c in s.columns:
         if c.dtype == "string" and c.max_length is not None:
             v = F.col(c.name)
             bad = F.length(F.rtrim(v)) > c.max_length
-            items.append((c.name, v, F.when(bad, F.lit("too long"))))
+            items.append(("domain", c.name, v, F.when(bad, F.lit("too long"))))
         elif c.dtype == "int":
             r = F.col(raw_name(c.name))
             bad = casts.int_text(r) & ~casts.int_fits(r)
-            items.append((c.name, r, F.when(bad, F.lit("beyond 32 bits"))))
+            items.append(("domain", c.name, r, F.when(bad, F.lit("beyond 32 bits"))))
         elif c.dtype == "date":
             r = F.col(raw_name(c.name))
-            items.append((c.name, r, F.when(casts.impossible_date(r), F.lit("impossible date"))))
+            items.append(("domain", c.name, r, F.when(casts.impossible_date(r), F.lit("impossible date"))))
         elif c.dtype == "timestamp_ntz":
             r = F.col(raw_name(c.name))
-            items.append((c.name, r, F.when(casts.to_version(r).isNull(), F.lit("bad version"))))
+            items.append(("domain", c.name, r, F.when(casts.to_version(r).isNull(), F.lit("bad version"))))
     return [
-        F.struct(F.lit(n).alias("column_name"), v.alias("value"), p.alias("problem")) for n, v, p in items
+        F.struct(F.lit(k).alias("check"), F.lit(n).alias("column_name"), v.alias("value"), p.alias("problem"))
+        for k, n, v, p in items
     ]
 
 
-def domain_violations(load: DeliveryLoad) -> list[DataFrame]:
-    out = []
-    for name, t in load.tables.items():
-        probs = _problems(t.spec)
-        if not probs:
-            continue
-        flagged = t.candidates.select(F.explode(F.filter(F.array(*probs), lambda x: x["problem"].isNotNull())).alias("p"))
-        out.append(
-            flagged.groupBy("p.column_name", "p.value", "p.problem").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(load.snap_id).cast("bigint").alias("snap_id"), F.lit(name).alias("table_name"),
-                "column_name", "value", "problem", "rows",
-            )
-        )
-    return out
-
-
-def check_primary_key(load: DeliveryLoad) -> DataFrame:
-    return _union(primary_key_violations(load), load.before.spark, PK_SCHEMA)
-
-
-def check_not_null(load: DeliveryLoad) -> DataFrame:
-    return _union(not_null_violations(load), load.before.spark, NN_SCHEMA)
-
-
-def check_foreign_keys(load: DeliveryLoad) -> DataFrame:
-    return _union(foreign_key_violations(load), load.before.spark, FK_SCHEMA)
-
-
-def check_domains(load: DeliveryLoad) -> DataFrame:
-    return _union(domain_violations(load), load.before.spark, DOMAIN_SCHEMA)
-
-
-def violation_counts(load: DeliveryLoad) -> DataFrame:
-    """Every violation of the delivery as (check, table_name), for one pass/fail action."""
+def column_violations(load: DeliveryLoad) -> DataFrame:
+    """NULLs in required columns and values outside their domain, over all tables in one
+    aggregation: (snap_id, check, table_name, column_name, value, problem, rows)."""
     parts = []
-    for check, frames in (
-        ("primary key", primary_key_violations(load)),
-        ("not null", not_null_violations(load)),
-        ("foreign key", foreign_key_violations(load)),
-        ("domain", domain_violations(load)),
-    ):
-        parts += [f.select(F.lit(check).alias("check"), "table_name") for f in frames]
-    return _union(parts, load.before.spark, "check string, table_name string")
-
-
-def passes(load: DeliveryLoad) -> bool:
-    return violation_counts(load).isEmpty()
+    for name, t in load.tables.items():
+        probs = F.filter(F.array(*_problem_items(t.spec)), lambda x: x["problem"].isNotNull())
+        parts.append(t.candidates.select(F.lit(name).alias("table_name"), F.explode(probs).alias("p")))
+    schema = "snap_id bigint, check string, table_name string, column_name string, value string, problem string, rows bigint"
+    if not parts:
+        return load.before.spark.createDataFrame([], schema)
+    flagged = reduce(DataFrame.unionAll, parts)
+    return flagged.groupBy("table_name", "p.check", "p.column_name", "p.value", "p.problem").agg(
+        F.count(F.lit(1)).alias("rows")
+    ).select(_lit_snap(load), "check", "table_name", "column_name", "value", "problem", "rows")
+
+
+def not_null_violations(load: DeliveryLoad) -> DataFrame:
+    return column_violations(load).where(F.col("check") == "not null").select(
+        "snap_id", "table_name", "column_name", F.col("rows").alias("null_rows")
+    )
+
+
+def domain_violations(load: DeliveryLoad) -> DataFrame:
+    return column_violations(load).where(F.col("check") == "domain").select(
+        "snap_id", "table_name", "column_name", "value", "problem", "rows"
+    )
+
+
+def foreign_key_violations(load: DeliveryLoad, include_filtered: bool = False) -> DataFrame:
+    """Non-NULL references with no parent, over every relationship in one anti join.
+
+    References are counted per distinct value first (a map-side combine, so a datasheet
+    holding a large share of the rows becomes one row), then anti-joined to the parents'
+    ids tagged by parent table.  The loader's filtered references hold by construction and
+    are skipped unless ``include_filtered``.
+    """
+    refs, parents = [], {}
+    for name, t in load.tables.items():
+        for fk in t.spec.foreign_keys:
+            if fk.filtered and not include_filtered:
+                continue
+            refs.append(t.candidates.where(F.col(fk.column).isNotNull()).select(
+                F.lit(name).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                F.lit(fk.parent).alias("parent_table"), F.col(fk.column).alias("value"),
+            ))
+            parents.setdefault(fk.parent, load.parent_ids(fk.parent))
+    if not refs:
+        return load.before.spark.createDataFrame([], FK_SCHEMA)
+    counted = reduce(DataFrame.unionAll, refs).groupBy("table_name", "column_name", "parent_table", "value").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    ids = reduce(DataFrame.unionAll, [p.select(F.lit(n).alias("parent_table"), F.col("id").alias("value")) for n, p in parents.items()])
+    missing = counted.join(ids, ["parent_table", "value"], "left_anti")
+    return missing.select(_lit_snap(load), "table_name", "column_name", "parent_table", "value", "rows")
+
+
+VIOLATION_SCHEMA = (
+    "snap_id bigint, check string, table_name string, column_name string, parent_table string, "
+    "key_values array<string>, value string, problem string, rows bigint"
+)
+_VIOLATION_COLUMNS = [f.split()[0] for f in VIOLATION_SCHEMA.split(", ")]
+_VIOLATION_TYPES = dict(f.split() for f in VIOLATION_SCHEMA.split(", "))
+
+
+def _unify(df: DataFrame, check: str, rename: dict[str, str] | None = None) -> DataFrame:
+    rename = rename or {}
+    cols = {rename.get(c, c): F.col(c) for c in df.columns}
+    cols["check"] = F.lit(check)
+    return df.select(
+        *[(cols[c] if c in cols else F.lit(None)).cast(_VIOLATION_TYPES[c]).alias(c) for c in _VIOLATION_COLUMNS]
+    )
+
+
+def violations(load: DeliveryLoad) -> DataFrame:
+    """Every violation of the delivery's candidate rows in one frame: three shuffles in all
+    (keys, column values, references), written by one Spark job."""
+    cv = column_violations(load)
+    cv = cv.select(*[(F.col(c) if c in cv.columns else F.lit(None)).cast(_VIOLATION_TYPES[c]).alias(c) for c in _VIOLATION_COLUMNS])
+    return reduce(DataFrame.unionByName, [
+        _unify(primary_key_violations(load), "primary key", {"occurrences": "rows"}),
+        cv,
+        _unify(foreign_key_violations(load), "foreign key"),
+    ])
+
+
+def check_primary_key(found: DataFrame) -> DataFrame:
+    """Repeated primary keys, from a frame of violations."""
+    return found.where(F.col("check") == "primary key").select(
+        "snap_id", "table_name", "key_values", F.col("rows").alias("occurrences")
+    )
+
+
+def check_not_null(found: DataFrame) -> DataFrame:
+    """NULLs in required columns, from a frame of violations."""
+    return found.where(F.col("check") == "not null").select(
+        "snap_id", "table_name", "column_name", F.col("rows").alias("null_rows")
+    )
+
+
+def check_foreign_keys(found: DataFrame) -> DataFrame:
+    """References without a parent, from a frame of violations."""
+    return found.where(F.col("check") == "foreign key").select(
+        "snap_id", "table_name", "column_name", "parent_table", "value", "rows"
+    )
+
+
+def check_domains(found: DataFrame) -> DataFrame:
+    """Values outside their column's domain, from a frame of violations."""
+    return found.where(F.col("check") == "domain").select(
+        "snap_id", "table_name", "column_name", "value", "problem", "rows"
+    )

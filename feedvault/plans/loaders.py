@@ -22,10 +22,11 @@ the load counts and the quarantine of dropped rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvault import catalog
@@ -83,10 +84,20 @@ def _flag(ids: DataFrame, name: str) -> DataFrame:
     return ids.select(F.col("id").alias(f"_{name}_id"), F.lit(True).alias(f"_{name}_ok"))
 
 
-def _keep_last(df: DataFrame, key: tuple[str, ...], eligible: Column) -> Column:
-    """'superseded' for an eligible row that a later eligible row with the same key follows."""
-    w = Window.partitionBy(F.col("snap_id"), *[F.col(k) for k in key], eligible).orderBy(F.col("row_no").desc())
-    return F.when(eligible & (F.row_number().over(w) > 1), F.lit("superseded"))
+def _keep_last(df: DataFrame, key: tuple[str, ...], eligible: Column) -> DataFrame:
+    """Tag 'superseded' on each eligible row that a later eligible row with the same key follows.
+
+    The last row number per key is a grouped max (combined map-side, so a key holding a
+    large share of the rows shrinks before the shuffle), joined back null-safely: NULL key
+    parts group together.
+    """
+    cols = ["snap_id", *key]
+    last = df.where(eligible).groupBy(*cols).agg(F.max("row_no").alias("_last_row_no"))
+    last = last.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "_last_row_no")
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cols]
+    j = df.join(last, cond, "left").drop(*[f"_k_{c}" for c in cols])
+    superseded = F.when(eligible & (F.col("row_no") < F.col("_last_row_no")), F.lit("superseded"))
+    return j.withColumn("reason", F.coalesce(F.col("reason"), superseded)).drop("_last_row_no")
 
 
 @dataclass
@@ -134,9 +145,10 @@ class DeliveryLoad:
 
 
 def _load_parent(s: TableSpec, rows: DataFrame, header: list[str]) -> TableLoad:
-    p = prepare(s, rows, header)
-    reason = _keep_last(p, s.dedup_key, F.lit(True)) if s.dedup_key else F.lit(None).cast("string")
-    return TableLoad(s, p.withColumn("reason", reason))
+    p = prepare(s, rows, header).withColumn("reason", F.lit(None).cast("string"))
+    if s.dedup_key:
+        p = _keep_last(p, s.dedup_key, F.lit(True))
+    return TableLoad(s, p)
 
 
 def _load_child(s: TableSpec, rows: DataFrame, header: list[str], load: DeliveryLoad) -> TableLoad:
@@ -162,11 +174,29 @@ def _load_child(s: TableSpec, rows: DataFrame, header: list[str], load: Delivery
         reason = reason.when(missing, F.lit(label))
     p = p.withColumn("reason", reason)
     if s.dedup_key:
-        p = p.withColumn(
-            "reason", F.coalesce(F.col("reason"), _keep_last(p, s.dedup_key, F.col("reason").isNull()))
-        )
+        p = _keep_last(p, s.dedup_key, F.col("reason").isNull())
     keep = ["snap_id", "row_no", *s.column_names, *[raw_name(c) for c in s.typed("int")], "reason"]
-    return TableLoad(s, p.select(*keep), scope)
+    return TableLoad(s, p.select(*keep, ds_ok.alias("_in_scope")), scope)
+
+
+def stage_frames(frames: dict[str, DataFrame], folder: str | None) -> dict[str, DataFrame]:
+    """Write each frame once to ``folder/<name>`` (in parallel) and read it back.
+
+    Staging cuts the lineage: checks, counts, the quarantine and the publish step all
+    read the written rows instead of recomputing scans, joins and windows.
+    """
+    if folder is None or not frames:
+        return frames
+    spark = next(iter(frames.values())).sparkSession
+
+    def write(item):
+        name, df = item
+        path = f"{folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return dict(pool.map(write, frames.items()))
 
 
 def load_delivery(
@@ -176,20 +206,32 @@ def load_delivery(
     run_ts: datetime | None,
     delivered: set[str],
     tables: tuple[str, ...] = catalog.CORE_TABLES,
+    stage: str | None = None,
 ) -> DeliveryLoad:
     """Plan the load of one delivery into ``before``: only files in ``delivered`` (file names
-    with rows in this delivery) are loaded; other tables stay as stored."""
+    with rows in this delivery) are loaded; other tables stay as stored.
+
+    With ``stage`` (a fresh folder) the tagged rows of every table are written there, parents
+    first, so that the children are filtered against the staged parents.
+    """
     load = DeliveryLoad(snap_id, run_ts, before)
-    for name in tables:
-        s = catalog.spec(name)
-        if s.file_name not in delivered or name not in before.paths:
-            continue
-        rows = feed.rows(s, snap_id)
-        if rows is None:
-            continue
-        header = feed.header_names(snap_id, s.file_name)
-        if s.kind == "child":
-            load.tables[name] = _load_child(s, rows, header, load)
-        else:
-            load.tables[name] = _load_parent(s, rows, header)
+    for kind in ("parents", "children"):
+        built = {}
+        for name in tables:
+            s = catalog.spec(name)
+            if (s.kind == "child") != (kind == "children"):
+                continue
+            if s.file_name not in delivered or name not in before.paths:
+                continue
+            rows = feed.rows(s, snap_id)
+            if rows is None:
+                continue
+            header = feed.header_names(snap_id, s.file_name)
+            built[name] = _load_child(s, rows, header, load) if s.kind == "child" else _load_parent(s, rows, header)
+        staged = stage_frames({n: t.tagged for n, t in built.items()}, stage)
+        for name, t in built.items():
+            t.tagged = staged[name]
+            if t.scope is not None and stage is not None:
+                t.scope = t.tagged.where(F.col("_in_scope")).select("datasheet_id").distinct()
+            load.tables[name] = t
     return load

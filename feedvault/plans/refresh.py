@@ -18,8 +18,10 @@ all row work is Spark jobs.  Only the gate's scalars reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,16 +38,15 @@ REPORT_SCHEMA = "snap_id bigint, version timestamp_ntz, decision string, outcome
 
 
 def file_rows(feed: Feed) -> DataFrame:
-    """Data rows per delivery and feed file, over every landed table (one aggregate each)."""
+    """Data rows per delivery and feed file, over every landed table in one aggregation."""
     parts = []
     for s in catalog.SPECS:
         df = feed.landed(s.landed)
         if df is not None:
-            parts.append(df.groupBy("snap_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("file_name", F.lit(s.file_name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            parts.append(df.select("snap_id", F.lit(s.file_name).alias("file_name")))
+    if not parts:
+        return feed.spark.createDataFrame([], "snap_id bigint, file_name string, rows bigint")
+    return reduce(DataFrame.unionAll, parts).groupBy("snap_id", "file_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def scan_feed(feed: Feed) -> DataFrame:
@@ -186,25 +187,39 @@ def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | Non
     return report(spark, root)
 
 
+def stage_folder(root: str, snap_id: int) -> str:
+    return f"{root}/staged/{snap_id}-{uuid.uuid4().hex}"
+
+
+def stage_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, root: str) -> tuple[DeliveryLoad, str, bool]:
+    """Stage one delivery's load against ``store``: tagged rows per table, the rejected rows
+    and every constraint violation.  Returns the load, its folder and whether it passes."""
+    spark = feed.spark
+    folder = stage_folder(root, k)
+    load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder)
+    rejected(load).write.mode("errorifexists").parquet(f"{folder}/_rejected")
+    integrity.violations(load).write.mode("errorifexists").parquet(f"{folder}/_violations")
+    ok = plan.has_marker(k) and spark.read.parquet(f"{folder}/_violations").isEmpty()
+    return load, folder, ok
+
+
 def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str):
     """Gate, load, validate and publish one delivery; return the store and newest version after it."""
     spark = feed.spark
     version = plan.version.get(k)
     decision = gate(version, stored_max)
     if decision == "skip":
-        st.append_log(spark, root, [(k, version, "skip", "skipped", store.paths)])
+        st.append_log(spark, root, [(k, version, "skip", "skipped", store.paths, None)])
         return store, stored_max
-    load = load_delivery(feed, k, store, version, plan.delivered.get(k, set()))
-    quarantine = rejected(load)
-    quarantine.write.mode("append").parquet(f"{root}/quarantine")
-    if not plan.has_marker(k) or not integrity.passes(load):
-        st.append_log(spark, root, [(k, version, "run", "failed", store.paths)])
+    load, folder, ok = stage_delivery(feed, plan, k, store, root)
+    if not ok:
+        st.append_log(spark, root, [(k, version, "run", "failed", store.paths, folder)])
         return store, stored_max
     store = publish(load, root)
     newest = plan.newest.get(k)
     if newest is not None:
         stored_max = max(stored_max, newest) if stored_max else newest
-    st.append_log(spark, root, [(k, version, "run", "applied", store.paths)])
+    st.append_log(spark, root, [(k, version, "run", "applied", store.paths, folder)])
     return store, stored_max
 
 
@@ -224,20 +239,55 @@ def store_before_each(spark: SparkSession, root: str) -> dict[int, st.Store]:
     return out
 
 
-def replay_loads(spark: SparkSession, feed_dir: str, root: str, only_run: bool = False) -> list[tuple]:
-    """(log entry, load) per handled delivery, each planned against the store just before it.
+def store_after_each(spark: SparkSession, root: str) -> list[tuple[int, st.Store]]:
+    """(snap_id, store) after each applied delivery, in order."""
+    return [
+        (e.snap_id, st.Store(spark, dict(e.tables)))
+        for e in st.log_entries(spark, root)
+        if e.outcome == "applied"
+    ]
+
+
+_STAGED_CACHE: dict[tuple[str, int], str] = {}
 
-    With ``only_run`` only deliveries the refresh ran (applied or failed) are given; otherwise
-    every delivery, the gate ignored, at its own version.
+
+def staged_folders(spark: SparkSession, feed_dir: str, root: str, only_run: bool = False) -> list[tuple]:
+    """(log entry, staged folder) per handled delivery.
+
+    A delivery the refresh ran was staged by it.  With ``only_run`` false, a skipped delivery
+    is staged here too, against the store just before it (the gate ignored), once per store.
     """
     feed = read_feed(spark, feed_dir)
-    plan = make_plan(feed)
-    befores = store_before_each(spark, root)
+    plan = None
+    befores = None
     out = []
     for e in st.log_entries(spark, root):
-        if e.snap_id == 0 or (only_run and e.decision != "run"):
+        if e.snap_id == 0:
+            continue
+        if e.staged:
+            out.append((e, e.staged))
+            continue
+        if only_run:
             continue
-        load = load_delivery(feed, e.snap_id, befores[e.snap_id], plan.version.get(e.snap_id),
-                             plan.delivered.get(e.snap_id, set()))
-        out.append((e, load))
+        key = (root, e.snap_id)
+        if key not in _STAGED_CACHE:
+            plan = plan or make_plan(feed)
+            befores = befores or store_before_each(spark, root)
+            _, folder, _ = stage_delivery(feed, plan, e.snap_id, befores[e.snap_id], root)
+            _STAGED_CACHE[key] = folder
+        out.append((e, _STAGED_CACHE[key]))
     return out
+
+
+def staged_union(spark: SparkSession, folders: list[str], part: str, schema: str) -> DataFrame:
+    """One staged part (a table name, '_rejected' or '_violations') over several deliveries."""
+    paths = [f"{f}/{part}" for f in folders if _exists(spark, f"{f}/{part}")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

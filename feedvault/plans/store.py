@@ -16,6 +16,7 @@ store in place and a restart resumes after the last logged delivery.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("decision", T.StringType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("staged", T.StringType()),
 ])
 
 CREATED = "created"
@@ -96,8 +98,9 @@ def create_store(spark: SparkSession, root: str, tables: tuple[str, ...] = catal
     if existing is not None:
         return existing
     folder = new_attempt(root)
-    paths = {t: write_table(empty_table(spark, t), t, folder) for t in tables}
-    append_log(spark, root, [(0, None, CREATED, CREATED, paths)])
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        paths = dict(zip(tables, pool.map(lambda t: write_table(empty_table(spark, t), t, folder), tables)))
+    append_log(spark, root, [(0, None, CREATED, CREATED, paths, None)])
     return Store(spark, paths)
 
 
