@@ -191,12 +191,16 @@ def stage_folder(root: str, snap_id: int) -> str:
     return f"{root}/staged/{snap_id}-{uuid.uuid4().hex}"
 
 
-def stage_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, root: str) -> tuple[DeliveryLoad, str, bool]:
+def stage_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, run_ts=None) -> tuple[DeliveryLoad, str, bool]:
     """Stage one delivery's load against ``store``: tagged rows per table, the rejected rows
-    and every constraint violation.  Returns the load, its folder and whether it passes."""
+    and every constraint violation.  Returns the load, its folder and whether it passes.
+
+    The run's time (and so ``date_imported``) is the delivery's version unless ``run_ts``
+    is given."""
     spark = feed.spark
     folder = stage_folder(root, k)
-    load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder)
+    ts = run_ts if run_ts is not None else plan.version.get(k)
+    load = load_delivery(feed, k, store, ts, plan.delivered.get(k, set()), stage=folder)
     rejected(load).write.mode("errorifexists").parquet(f"{folder}/_rejected")
     integrity.violations(load).write.mode("errorifexists").parquet(f"{folder}/_violations")
     ok = plan.has_marker(k) and spark.read.parquet(f"{folder}/_violations").isEmpty()
@@ -291,3 +295,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# How each child loader counts its skipped rows: the reasons that count.
+SKIPPED_REASONS = {
+    "datasheets_abilities": ("orphan datasheet", "unknown ability"),
+    "datasheets_keywords": ("orphan datasheet",),
+    "datasheets_wargear": ("orphan datasheet", "null line"),
+    "datasheets_stratagems": ("orphan datasheet",),
+    "datasheets_leader": None,  # every row not written
+}
+
+
+def load_counts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Input rows, rows written and rows skipped per staged delivery and child table."""
+    parts = []
+    for name, reasons in SKIPPED_REASONS.items():
+        tagged = staged_union(spark, folders, name, "snap_id bigint, row_no bigint, reason string")
+        skipped = F.col("reason").isNotNull() if reasons is None else F.col("reason").isin(*reasons)
+        parts.append(tagged.groupBy("snap_id").agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(F.col("reason").isNull()).alias("written"),
+            F.count_if(skipped).alias("skipped"),
+        ).select("snap_id", F.lit(name).alias("table_name"), "input_rows", "written", "skipped"))
+    return reduce(DataFrame.unionByName, parts).select(
+        "snap_id", "table_name", *[F.col(c).cast("bigint") for c in ("input_rows", "written", "skipped")]
+    )

@@ -123,17 +123,22 @@ def open_store(spark: SparkSession, root: str) -> Store | None:
     return Store(spark, dict(entries[-1].tables))
 
 
-def describe_store(spark: SparkSession, tables: tuple[str, ...] = catalog.CORE_TABLES) -> DataFrame:
-    """One row per stored column: table_name, position, column_name, data_type, max_length,
-    required, key_position."""
+_TYPE_NAMES = {"string": "string", "int": "int", "boolean": "boolean", "date": "date", "timestamp_ntz": "timestamp_ntz"}
+
+
+def describe_store(spark: SparkSession, store: Store) -> DataFrame:
+    """One row per stored column: table_name, position, column_name, data_type (read from the
+    written table), max_length, required and key_position (from the catalog)."""
     rows = []
-    for t in tables:
+    for t in store.tables():
         s = catalog.spec(t)
+        written = {f.name: f.dataType.simpleString() for f in spark.read.parquet(store.paths[t]).schema.fields}
         cols = list(s.columns) + [catalog.Column("date_imported", "timestamp_ntz")]
         for i, c in enumerate(cols, start=1):
             key_pos = s.key.index(c.name) + 1 if c.name in s.key else None
             required = c.name != "date_imported" and (c.required or c.name in s.key)
-            rows.append((t, i, c.name, c.dtype, c.max_length if c.dtype == "string" else None, required, key_pos))
+            dtype = _TYPE_NAMES.get(written.get(c.name), written.get(c.name))
+            rows.append((t, i, c.name, dtype, c.max_length if c.dtype == "string" else None, required, key_pos))
     schema = (
         "table_name string, position int, column_name string, data_type string, "
         "max_length int, required boolean, key_position int"
