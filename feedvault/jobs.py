@@ -10,6 +10,7 @@ resumable and runs once per feed folder, so later jobs reuse it.
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -238,3 +239,10 @@ load_datasheet_stratagems = stored_table("datasheets_stratagems")
 load_datasheet_enhancements = stored_table("datasheets_enhancements")
 load_datasheet_detachment_abilities = stored_table("datasheets_detachment_abilities")
 load_datasheet_leaders = stored_table("datasheets_leader")
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state, keyed by job
+    name; the landed tables are expected as views under their table names."""
+    folder = Path(__file__).parent / "plans" / "sql"
+    return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}
