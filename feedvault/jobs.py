@@ -162,7 +162,7 @@ def rejected_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every input row a run delivery's loaders drop, with the first reason that applies."""
     r = replay(spark, feed_dir)
     folders = [f for _, f in rf.staged_folders(spark, feed_dir, r.root, only_run=True)]
-    return rf.staged_union(spark, folders, "_rejected", rf.QUARANTINE_SCHEMA)
+    return rf.write_quarantine(spark, r.root, folders)
 
 
 def load_counts(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ parents are never deleted and untouched rows were valid before.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,13 @@ def primary_key_violations(load: DeliveryLoad) -> DataFrame:
     return g.select(_lit_snap(load), "table_name", "key_values", "occurrences")
 
 
+@lru_cache(maxsize=None)
+def _problems(table: str) -> Column:
+    """The non-NULL problems of a candidate row as an array; built once per table, since the
+    expression depends only on the table's spec."""
+    return F.filter(F.array(*_problem_items(catalog.spec(table))), lambda x: x["problem"].isNotNull())
+
+
 def _problem_items(s: catalog.TableSpec) -> list[Column]:
     """(check, column, raw value, problem) structs for every checked column of a candidate row;
     ``problem`` is NULL where the value is fine."""
@@ -94,8 +101,7 @@ def column_violations(load: DeliveryLoad) -> DataFrame:
     aggregation: (snap_id, check, table_name, column_name, value, problem, rows)."""
     parts = []
     for name, t in load.tables.items():
-        probs = F.filter(F.array(*_problem_items(t.spec)), lambda x: x["problem"].isNotNull())
-        parts.append(t.candidates.select(F.lit(name).alias("table_name"), F.explode(probs).alias("p")))
+        parts.append(t.candidates.select(F.lit(name).alias("table_name"), F.explode(_problems(name)).alias("p")))
     schema = "snap_id bigint, check string, table_name string, column_name string, value string, problem string, rows bigint"
     if not parts:
         return load.before.spark.createDataFrame([], schema)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import lru_cache
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -51,12 +52,20 @@ def ts_literal(ts: datetime | None) -> Column:
 
 def prepare(s: TableSpec, rows: DataFrame, header_names: list[str]) -> DataFrame:
     """Bind feed columns to stored names and convert them; keep raw text of typed columns."""
+    aliases = tuple(sorted(a for a in s.aliases if a in header_names))
+    return rows.select(*_prepared_columns(s.name, aliases))
+
+
+@lru_cache(maxsize=None)
+def _prepared_columns(table: str, aliases: tuple[str, ...]) -> tuple[Column, ...]:
+    """The typed columns of a table's rows, given which header aliases the file uses; built
+    once per (table, aliases), as the expressions do not depend on the rows."""
+    s = catalog.spec(table)
     source = {c.name: c.name for c in s.columns}
     for feed_name, stored in s.lower_case.items():
         source[stored] = feed_name
-    for alias, target in s.aliases.items():
-        if alias in header_names:
-            source[target] = alias
+    for alias in aliases:
+        source[s.aliases[alias]] = alias
     out = [F.col("snap_id"), F.col("row_no")]
     raws = []
     for c in s.columns:
@@ -77,7 +86,7 @@ def prepare(s: TableSpec, rows: DataFrame, header_names: list[str]) -> DataFrame
             raws.append(F.col(source[c.name]).alias(raw_name(c.name)))
             v = casts.to_version(v)
         out.append(v.alias(c.name))
-    return rows.select(*out, *raws)
+    return tuple(out + raws)
 
 
 def _flag(ids: DataFrame, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from functools import reduce
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedvault import catalog
@@ -136,20 +136,22 @@ def stored_max_version(store: st.Store) -> datetime | None:
 QUARANTINE_SCHEMA = "table_name string, snap_id bigint, row_no bigint, reason string"
 
 
-def rejected(load: DeliveryLoad) -> DataFrame:
-    """Input rows of the delivery that its loaders drop, with the reason."""
-    frames = [
-        t.tagged.where(F.col("reason").isNotNull()).select(
+def rejected(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Input rows of the staged deliveries that their loaders drop, with the reason."""
+    frames = []
+    for name in catalog.CORE_TABLES:
+        tagged = staged_union(spark, folders, name, "snap_id bigint, row_no bigint, reason string")
+        frames.append(tagged.where(F.col("reason").isNotNull()).select(
             F.lit(name).alias("table_name"), "snap_id", "row_no", "reason"
-        )
-        for name, t in load.tables.items()
-    ]
-    if not frames:
-        return load.before.spark.createDataFrame([], QUARANTINE_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        ))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def write_quarantine(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Write the rejected rows of the staged deliveries as a quarantine table; read it back."""
+    path = f"{root}/quarantine/{uuid.uuid4().hex}"
+    rejected(spark, folders).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 def publish(load: DeliveryLoad, root: str) -> st.Store:
@@ -201,9 +203,11 @@ def stage_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, r
     folder = stage_folder(root, k)
     ts = run_ts if run_ts is not None else plan.version.get(k)
     load = load_delivery(feed, k, store, ts, plan.delivered.get(k, set()), stage=folder)
-    rejected(load).write.mode("errorifexists").parquet(f"{folder}/_rejected")
-    integrity.violations(load).write.mode("errorifexists").parquet(f"{folder}/_violations")
-    ok = plan.has_marker(k) and spark.read.parquet(f"{folder}/_violations").isEmpty()
+    found = Observation(f"violations_{k}_{uuid.uuid4().hex}")
+    integrity.violations(load).observe(found, F.count(F.lit(1)).alias("n")).write.mode(
+        "errorifexists"
+    ).parquet(f"{folder}/_violations")
+    ok = plan.has_marker(k) and found.get["n"] == 0
     return load, folder, ok
 
 
