@@ -84,5 +84,15 @@ class Feed:
         return []
 
 
+def restricted(feed: Feed, snaps: list[int]) -> Feed:
+    """The same feed limited to the given deliveries (a partition filter on landed tables)."""
+    keep = F.col("snap_id").isin(*snaps)
+    tables = {}
+    for name in ("feed_files", *catalog.BY_LANDED):
+        df = feed.landed(name)
+        tables[name] = None if df is None else df.where(keep)
+    return Feed(feed.spark, feed.path, tables)
+
+
 def read_feed(spark: SparkSession, path: str) -> Feed:
     return Feed(spark, path.rstrip("/"))
