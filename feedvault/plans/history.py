@@ -18,7 +18,7 @@ from feedvault.operators.merge import delete_by_keys as delete_rows
 from feedvault.plans import refresh as rf
 from feedvault.plans import store as st
 from feedvault.plans.loaders import ts_literal
-from feedvault.sources.feed import Feed
+from feedvault.sources.feed import Feed, path_exists
 
 DATASHEET_COLUMNS = catalog.BY_NAME["datasheets"].column_names
 TRACKED = [c for c in DATASHEET_COLUMNS if c != "id"]
@@ -36,7 +36,7 @@ def _applied_candidates(spark: SparkSession, root: str) -> DataFrame:
         if e.outcome != "applied":
             continue
         path = f"{e.staged}/datasheets"
-        if not rf._exists(spark, path):
+        if not path_exists(spark, path):
             continue
         rows = spark.read.parquet(path).where(F.col("reason").isNull())
         parts.append(rows.select(F.lit(e.snap_id).cast("bigint").alias("snap_id"),
@@ -83,7 +83,7 @@ def changed_datasheets(spark: SparkSession, root: str) -> DataFrame:
             *[F.col(c).alias(f"_b_{c}") for c in DATASHEET_COLUMNS], F.lit(True).alias("_b_hit")
         )
         path = f"{e.staged}/datasheets"
-        if rf._exists(spark, path):
+        if path_exists(spark, path):
             delivered = spark.read.parquet(path).select(F.col("id").alias("_d_id"), F.lit(True).alias("_d_hit")).distinct()
         else:
             delivered = spark.createDataFrame([], "_d_id string, _d_hit boolean")

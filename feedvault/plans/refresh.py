@@ -32,7 +32,7 @@ from feedvault.functions import casts
 from feedvault.operators import integrity
 from feedvault.plans import store as st
 from feedvault.plans.loaders import DeliveryLoad, load_delivery
-from feedvault.sources.feed import Feed, read_feed
+from feedvault.sources.feed import Feed, path_exists, read_feed
 
 REPORT_SCHEMA = "snap_id bigint, version timestamp_ntz, decision string, outcome string"
 
@@ -289,17 +289,12 @@ def staged_folders(spark: SparkSession, feed_dir: str, root: str, only_run: bool
 
 def staged_union(spark: SparkSession, folders: list[str], part: str, schema: str) -> DataFrame:
     """One staged part (a table name, '_rejected' or '_violations') over several deliveries."""
-    paths = [f"{f}/{part}" for f in folders if _exists(spark, f"{f}/{part}")]
+    paths = [f"{f}/{part}" for f in folders if path_exists(spark, f"{f}/{part}")]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*paths)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 # How each child loader counts its skipped rows: the reasons that count.
 SKIPPED_REASONS = {

@@ -22,9 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedvault import catalog
+from feedvault.sources.feed import path_exists
 
 LOG_SCHEMA = T.StructType([
     T.StructField("snap_id", T.LongType()),
@@ -78,11 +78,9 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
-    except AnalysisException:
+    if not path_exists(spark, f"{root}/log"):
         return None
-    return log
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
 
 
 def append_log(spark: SparkSession, root: str, rows: list[tuple]) -> None:
