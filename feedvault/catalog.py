@@ -34,6 +34,7 @@ class ForeignKey:
     parent: str
     parent_column: str = "id"
     filtered: bool = False  # the loader drops rows that break it instead of failing
+    nullable: bool = False  # a filtered reference that may be NULL (kept) rather than required
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ SPECS: tuple[TableSpec, ...] = (
           [_s("datasheet_id", 100, True), LINE, _s("ability_id", 100), _s("model", 255),
            _s("name", 255), _s("description"), _s("type", 100), _s("parameter", 255)],
           ["datasheet_id", "line"], empty_to_null=("ability_id",),
-          foreign_keys=(_fk_ds(), ForeignKey("ability_id", "abilities", filtered=True))),
+          foreign_keys=(_fk_ds(), ForeignKey("ability_id", "abilities", filtered=True, nullable=True))),
     _spec("datasheets_keywords", "Datasheets_keywords.csv", "datasheet_keywords", "child",
           [_s("datasheet_id", 100, True), _s("keyword", 100, True), _s("model", 255),
            Column("is_faction_keyword", "boolean")], ["datasheet_id", "keyword"],

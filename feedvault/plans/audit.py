@@ -38,7 +38,7 @@ def check_feed(feed: Feed) -> DataFrame:
     ff = _file_rows_joined(feed)
     report = headers.header_report(feed.feed_files).select("snap_id", "file_name", "names", "missing", "extra")
     j = ff.join(report, ["snap_id", "file_name"], "left")
-    failed = (F.col("http_status") != 200) | F.col("header").isNull() | (F.col("header") == "")
+    failed = (F.col("http_status") != 200) | F.coalesce(F.col("header") == "", F.lit(False))
     empty = F.array().cast("array<string>")
     missing = F.when(failed, empty).otherwise(F.coalesce("missing", empty))
     extra = F.when(failed, empty).otherwise(F.coalesce("extra", empty))
@@ -121,7 +121,7 @@ def profile_files(feed: Feed) -> DataFrame:
     totals = stats.groupBy("snap_id", "file_name").agg(
         F.sum("empty").alias("empty_fields"), F.sum("nulls").alias("null_fields"), F.max("longest").alias("max_length")
     )
-    failed = (F.col("http_status") != 200) | F.col("header").isNull() | (F.col("header") == "")
+    failed = (F.col("http_status") != 200) | F.coalesce(F.col("header") == "", F.lit(False))
     outcome = F.when(failed, F.lit("failure")).when(F.col("rows") == 0, F.lit("warning")).otherwise(F.lit("success"))
     j = ff.join(width, ["snap_id", "file_name"], "left").join(totals, ["snap_id", "file_name"], "left")
     has_rows = F.col("rows") > 0

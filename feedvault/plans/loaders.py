@@ -178,7 +178,10 @@ def _load_child(s: TableSpec, rows: DataFrame, header: list[str], load: Delivery
             continue
         tag = f"fk_{fk.column}"
         p = p.join(_flag(load.parent_ids(fk.parent), tag), F.col(fk.column) == F.col(f"_{tag}_id"), "left")
-        missing = F.col(fk.column).isNotNull() & F.col(f"_{tag}_ok").isNull()
+        if fk.nullable:
+            missing = F.col(fk.column).isNotNull() & F.col(f"_{tag}_ok").isNull()
+        else:
+            missing = F.col(f"_{tag}_ok").isNull()
         label = "unknown ability" if fk.parent == "abilities" else "unknown attached"
         reason = reason.when(missing, F.lit(label))
     p = p.withColumn("reason", reason)

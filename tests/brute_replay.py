@@ -143,7 +143,7 @@ class Feed:
         return set()
 
     def read(self, k, file, landed):
-        ok = any(f["snap_id"] == k and f["file_name"] == file and f["http_status"] == 200 and f["header"]
+        ok = any(f["snap_id"] == k and f["file_name"] == file and f["http_status"] == 200 and f["header"] != ""
                  for f in self.files)
         return ok and bool(self.rows(landed, k))
 
@@ -290,3 +290,75 @@ def replay(folder):
                     store[table][key] = {**{c: r[c] for c in cols}, "date_imported": first}
         report.append((k, version, "run", "applied"))
     return report, store
+
+
+def detailed_violations(k, out, store):
+    """Violation rows in the shapes the check jobs return."""
+    pk, nn, fk, dom = {}, {}, {}, {}
+    for table, rows in out.items():
+        for r in rows:
+            key = tuple(r[c] for c in KEYS[table])
+            if table != "last_update" and None not in key:
+                pk.setdefault((k, table, tuple(str(x) for x in key)), 0)
+                pk[(k, table, tuple(str(x) for x in key))] += 1
+            for c in REQUIRED[table]:
+                if r[c] is None:
+                    nn[(k, table, c)] = nn.get((k, table, c), 0) + 1
+            for c, n in LIMITS.get(table, {}).items():
+                if r[c] is not None and len(r[c].rstrip(" ")) > n:
+                    dom[(k, table, c, r[c], "too long")] = dom.get((k, table, c, r[c], "too long"), 0) + 1
+            for c in ("line", "line_in_wargear"):
+                if c in COLUMNS[table] and r[c] is not None and not (-2**31 <= r[c] < 2**31):
+                    key2 = (k, table, c, r[f"_raw_{c}"], "beyond 32 bits")
+                    dom[key2] = dom.get(key2, 0) + 1
+            if r.get("_impossible"):
+                key2 = (k, table, "errata_date", r["_raw"], "impossible date")
+                dom[key2] = dom.get(key2, 0) + 1
+            if table == "last_update" and r["last_update"] is None:
+                key2 = (k, table, "last_update", r["_raw"], "bad version")
+                dom[key2] = dom.get(key2, 0) + 1
+    for table, col, parent in FKS:
+        ids = set(store[parent]) | {(r["id"],) for r in out.get(parent, [])}
+        for r in out.get(table, []):
+            if r[col] is not None and (r[col],) not in ids:
+                key2 = (k, table, col, parent, r[col])
+                fk[key2] = fk.get(key2, 0) + 1
+    return (
+        [(*key, n) for key, n in pk.items() if n > 1],
+        [(*key, n) for key, n in nn.items()],
+        [(*key, n) for key, n in fk.items()],
+        [(*key, n) for key, n in dom.items()],
+    )
+
+
+def checks_per_delivery(folder):
+    """Violations of every delivery's candidate rows against the store just before it
+    (gate ignored), as (primary key, not null, foreign key, domain) lists."""
+    feed = Feed(folder)
+    store = {t: {} for t in COLUMNS}
+    found = ([], [], [], [])
+    for k in feed.deliveries():
+        out, scope = candidates(feed, k, store)
+        for acc, part in zip(found, detailed_violations(k, out, store)):
+            acc.extend(part)
+        markers = feed.rows("feed_versions", k)
+        version = version_of(markers[0]["last_update"]) if markers else None
+        stored_max = max(store["last_update"], default=None)
+        stored_max = stored_max[0] if stored_max else None
+        if not (stored_max is None or version is None or version > stored_max):
+            continue
+        if not markers or violations(out, store):
+            continue
+        for table, rows in out.items():
+            cols = COLUMNS[table]
+            if table in scope:
+                s = scope[table]
+                store[table] = {key: v for key, v in store[table].items() if v["datasheet_id"] not in s}
+                for r in rows:
+                    store[table][tuple(r[c] for c in KEYS[table])] = {**{c: r[c] for c in cols}, "date_imported": version}
+            else:
+                for r in rows:
+                    key = tuple(r[c] for c in KEYS[table])
+                    first = store[table].get(key, {}).get("date_imported", version)
+                    store[table][key] = {**{c: r[c] for c in cols}, "date_imported": first}
+    return found
