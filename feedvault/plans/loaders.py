@@ -205,7 +205,7 @@ def stage_frames(frames: dict[str, DataFrame], folder: str | None) -> dict[str,
         name, df = item
         path = f"{folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return name, spark.read.parquet(path)
+        return name, spark.read.schema(df.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         return dict(pool.map(write, frames.items()))

@@ -15,25 +15,16 @@ store in place and a restart resumes after the last logged delivery.
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedvault import catalog
-from feedvault.sources.feed import path_exists
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("snap_id", T.LongType()),
-    T.StructField("version", T.TimestampNTZType()),
-    T.StructField("decision", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("staged", T.StringType()),
-])
 
 CREATED = "created"
 
@@ -77,14 +68,64 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], catalog.spec(name).schema)
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, f"{root}/log"):
-        return None
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
+@dataclass(frozen=True)
+class LogEntry:
+    """One handled delivery: its decision and outcome, and the folder of every table after it."""
+
+    snap_id: int
+    version: datetime | None
+    decision: str
+    outcome: str
+    tables: dict[str, str]
+    staged: str | None
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def append_log(spark: SparkSession, root: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    """Append log records, one small JSON file each, written under a temporary name and then
+    renamed into place, so a reader never sees a partial record."""
+    for snap_id, version, decision, outcome, tables, staged in rows:
+        record = {
+            "snap_id": snap_id, "version": version.isoformat(sep=" ") if version else None,
+            "decision": decision, "outcome": outcome, "tables": tables, "staged": staged,
+        }
+        name = uuid.uuid4().hex
+        tmp, fs = _fs(spark, f"{root}/log/_{name}.tmp")
+        out = fs.create(tmp, False)
+        out.write(bytearray(json.dumps(record, ensure_ascii=True).encode("ascii")))
+        out.close()
+        final, _ = _fs(spark, f"{root}/log/{snap_id:012d}-{name}.json")
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not publish log record {final}")
+
+
+def log_entries(spark: SparkSession, root: str) -> list[LogEntry]:
+    """The handled deliveries, one per snap_id (the first record logged wins), in order."""
+    folder, fs = _fs(spark, f"{root}/log")
+    if not fs.exists(folder):
+        return []
+    io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.endswith(".json"):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            record = json.loads(io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        found.append((record["snap_id"], status.getModificationTime(), name, record))
+    seen: dict[int, LogEntry] = {}
+    for snap_id, _, _, r in sorted(found, key=lambda f: (f[0], f[1], f[2])):
+        version = datetime.fromisoformat(r["version"]) if r["version"] else None
+        seen.setdefault(snap_id, LogEntry(snap_id, version, r["decision"], r["outcome"], r["tables"], r["staged"]))
+    return [seen[k] for k in sorted(seen)]
 
 
 def create_store(spark: SparkSession, root: str, tables: tuple[str, ...] = catalog.CORE_TABLES) -> Store:
@@ -102,17 +143,6 @@ def create_store(spark: SparkSession, root: str, tables: tuple[str, ...] = catal
     return Store(spark, paths)
 
 
-def log_entries(spark: SparkSession, root: str) -> list:
-    """The handled deliveries, one per snap_id (the first row logged wins), in order."""
-    log = read_log(spark, root)
-    if log is None:
-        return []
-    seen: dict[int, object] = {}
-    for r in log.collect():
-        seen.setdefault(r.snap_id, r)
-    return [seen[k] for k in sorted(seen)]
-
-
 def open_store(spark: SparkSession, root: str) -> Store | None:
     """The newest published store under root, or None when none was created."""
     entries = log_entries(spark, root)
