@@ -158,9 +158,11 @@ def keep_last(rows, key):
     return [r for r in rows if last[tuple(r[k] for k in key)] == r["row_no"]]
 
 
-def candidates(feed, k, store):
-    """(rows to write per table, scope per child table, violations)"""
+def candidates(feed, k, store, tags=None):
+    """(rows to write per table, scope per child table); ``tags`` collects each input row's
+    drop reason per table as {row_no: reason or None}."""
     out, scope = {}, {}
+    tags = {} if tags is None else tags
     for table, landed, file in PARENTS:
         if not feed.read(k, file, landed):
             continue
@@ -182,8 +184,14 @@ def candidates(feed, k, store):
             if table == "stratagems" and "detachment_id" in header:
                 c["detachment"] = r["detachment_id"]
             rows.append(c)
+        tags[table] = {r["row_no"]: None for r in rows}
         if table in ("stratagems", "abilities", "datasheets"):
-            rows = keep_last(rows, ["id"])
+            kept = keep_last(rows, ["id"])
+            kept_nos = {r["row_no"] for r in kept}
+            for r in rows:
+                if r["row_no"] not in kept_nos:
+                    tags[table][r["row_no"]] = "superseded"
+            rows = kept
         out[table] = rows
     ds_ids = set(store["datasheets"]) | {(r["id"],) for r in out.get("datasheets", [])}
     ab_ids = set(store["abilities"]) | {(r["id"],) for r in out.get("abilities", [])}
@@ -204,8 +212,11 @@ def candidates(feed, k, store):
             rows.append(c)
         scope[table] = {r["datasheet_id"] for r in rows if (r["datasheet_id"],) in ds_ids}
         kept = []
+        tag = tags.setdefault(table, {})
         for c in rows:
+            tag[c["row_no"]] = None
             if (c["datasheet_id"],) not in ds_ids:
+                tag[c["row_no"]] = "orphan datasheet"
                 continue
             if table in ("datasheets_abilities", "datasheets_wargear"):
                 c["_raw_line"] = c["line"]
@@ -214,19 +225,27 @@ def candidates(feed, k, store):
                 c["_raw_line_in_wargear"] = c["line_in_wargear"]
                 c["line_in_wargear"] = int_of(c["line_in_wargear"])
                 if c["line"] is None or c["line_in_wargear"] is None:
+                    tag[c["row_no"]] = "null line"
                     continue
             if table == "datasheets_abilities":
                 if c["ability_id"] == "":
                     c["ability_id"] = None
                 if c["ability_id"] is not None and (c["ability_id"],) not in ab_ids:
+                    tag[c["row_no"]] = "unknown ability"
                     continue
             if table == "datasheets_keywords":
                 c["is_faction_keyword"] = to_bool(c["is_faction_keyword"])
             if table == "datasheets_leader" and (c["attached_datasheet_id"],) not in ds_ids:
+                tag[c["row_no"]] = "unknown attached"
                 continue
             kept.append(c)
         if table in ("datasheets_keywords", "datasheets_leader"):
-            kept = keep_last(kept, KEYS[table])
+            last = keep_last(kept, KEYS[table])
+            last_nos = {r["row_no"] for r in last}
+            for r in kept:
+                if r["row_no"] not in last_nos:
+                    tag[r["row_no"]] = "superseded"
+            kept = last
         out[table] = kept
     return out, scope
 
@@ -259,8 +278,11 @@ def violations(out, store):
     return bad
 
 
-def replay(folder):
-    """(report rows, store) where store maps table -> {key: row dict with date_imported}."""
+def replay(folder, history=None):
+    """(report rows, store) where store maps table -> {key: row dict with date_imported}.
+
+    ``history``, when given, collects (snap_id, version, outcome, tags, store after) per run
+    delivery."""
     feed = Feed(folder)
     store = {t: {} for t in COLUMNS}
     report = []
@@ -272,10 +294,14 @@ def replay(folder):
         if not (stored_max is None or version is None or version > stored_max):
             report.append((k, version, "skip", "skipped"))
             continue
-        out, scope = candidates(feed, k, store)
+        tags = {}
+        out, scope = candidates(feed, k, store, tags)
         if not markers or violations(out, store):
             report.append((k, version, "run", "failed"))
+            if history is not None:
+                history.append((k, version, "failed", tags, None, out))
             continue
+        store = {t: dict(v) for t, v in store.items()}
         for table, rows in out.items():
             cols = COLUMNS[table]
             if table in scope:
@@ -289,6 +315,8 @@ def replay(folder):
                     first = store[table].get(key, {}).get("date_imported", version)
                     store[table][key] = {**{c: r[c] for c in cols}, "date_imported": first}
         report.append((k, version, "run", "applied"))
+        if history is not None:
+            history.append((k, version, "applied", tags, store, out))
     return report, store
 
 

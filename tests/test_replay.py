@@ -22,7 +22,7 @@ def expected(folder):
     return _CACHE[folder]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_report(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     report, _ = expected(folder)
@@ -30,7 +30,7 @@ def test_report(spark, data_root, scale):
     assert got == sorted(norm(r) for r in report)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("table", sorted(LOADS))
 def test_stored_table(spark, data_root, scale, table):
     folder = f"{data_root}/{scale}"
