@@ -203,12 +203,34 @@ def stage_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, r
     folder = stage_folder(root, k)
     ts = run_ts if run_ts is not None else plan.version.get(k)
     load = load_delivery(feed, k, store, ts, plan.delivered.get(k, set()), stage=folder)
+    return load, folder, _validate(load, plan, k, folder)
+
+
+def _validate(load: DeliveryLoad, plan: Plan, k: int, folder: str) -> bool:
+    """Write the delivery's violations; true when there are none and it has a marker."""
     found = Observation(f"violations_{k}_{uuid.uuid4().hex}")
     integrity.violations(load).observe(found, F.count(F.lit(1)).alias("n")).write.mode(
         "errorifexists"
     ).parquet(f"{folder}/_violations")
-    ok = plan.has_marker(k) and found.get["n"] == 0
-    return load, folder, ok
+    return plan.has_marker(k) and found.get["n"] == 0
+
+
+def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str):
+    """Stage one delivery, then validate it and write its next tables at the same time.
+
+    The tables are written to fresh folders that only the log makes visible, so writing
+    them while the checks run costs nothing when the delivery fails: its log row keeps the
+    previous store.  Returns the staged folder and the next store, or None on failure."""
+    folder = stage_folder(root, k)
+    load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = pool.submit(_validate, load, plan, k, folder)
+        written = pool.submit(publish, load, root)
+        ok = checked.result()
+        if not ok:
+            written.exception()  # a failing delivery may not even cast; its folders stay unread
+            return folder, None
+        return folder, written.result()
 
 
 def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str):
@@ -219,11 +241,11 @@ def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max,
     if decision == "skip":
         st.append_log(spark, root, [(k, version, "skip", "skipped", store.paths, None)])
         return store, stored_max
-    load, folder, ok = stage_delivery(feed, plan, k, store, root)
-    if not ok:
+    folder, published = stage_and_publish(feed, plan, k, store, root)
+    if published is None:
         st.append_log(spark, root, [(k, version, "run", "failed", store.paths, folder)])
         return store, stored_max
-    store = publish(load, root)
+    store = published
     newest = plan.newest.get(k)
     if newest is not None:
         stored_max = max(stored_max, newest) if stored_max else newest
