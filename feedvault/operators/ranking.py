@@ -16,10 +16,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def position_within(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+def range_partitions(spark, input_bytes: int | None = None) -> int:
+    """Partitions for a range repartition: the session's shuffle partitions, or more when
+    the input is large, aiming at ``spark.sql.files.maxPartitionBytes`` per partition."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if input_bytes:
+        text = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+        target = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
+        n = max(n, -(-input_bytes // target))
+    return n
+
+
+def position_within(df: DataFrame, group: list[str], order: list[str], name: str,
+                    input_bytes: int | None = None) -> DataFrame:
     """1-based position of each row within its group when sorted by ``order``
-    (unique within the group)."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (unique within the group); ``input_bytes`` sizes the range partitions."""
+    n = range_partitions(df.sparkSession, input_bytes)
     ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))

@@ -18,7 +18,8 @@ from feedvault.operators.merge import delete_by_keys as delete_rows
 from feedvault.plans import refresh as rf
 from feedvault.plans import store as st
 from feedvault.plans.loaders import ts_literal
-from feedvault.sources.feed import Feed, path_exists
+from feedvault.operators.ranking import range_partitions
+from feedvault.sources.feed import Feed, path_bytes, path_exists
 
 DATASHEET_COLUMNS = catalog.BY_NAME["datasheets"].column_names
 TRACKED = [c for c in DATASHEET_COLUMNS if c != "id"]
@@ -171,7 +172,7 @@ def clustered_write(store: st.Store, root: str, table: str = "datasheets_wargear
     """
     s = catalog.spec(table)
     df = store.table(table)
-    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    n = range_partitions(store.spark, path_bytes(store.spark, store.paths[table]))
     laid = df.repartitionByRange(n, *s.key).sortWithinPartitions(*s.key)
     path = f"{st.new_attempt(root)}/{table}"
     laid.write.mode("errorifexists").parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedvault import catalog
 from feedvault.operators.ranking import position_within, rank_by_value
 from feedvault.plans.store import Store
+from feedvault.sources.feed import path_bytes
 
 
 def datasheets_by_faction(store: Store, faction: str | None = None) -> DataFrame:
@@ -60,7 +61,8 @@ def wargear_profile(store: Store, datasheet_id: str | None = None) -> DataFrame:
     w = store.table("datasheets_wargear").select("datasheet_id", "line", "line_in_wargear", *WEAPON_COLUMNS)
     if datasheet_id is not None:
         w = w.where(F.col("datasheet_id") == F.lit(datasheet_id))
-    return position_within(w, ["datasheet_id"], ["line", "line_in_wargear"], "profile_rank")
+    size = path_bytes(store.spark, store.paths["datasheets_wargear"])
+    return position_within(w, ["datasheet_id"], ["line", "line_in_wargear"], "profile_rank", size)
 
 
 def datasheets_by_keyword(store: Store, keyword: str | None = None) -> DataFrame:

@@ -25,6 +25,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under a path (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
     if not path_exists(spark, path):
         return None

@@ -128,3 +128,21 @@ def test_lookups(spark, folder):
     assert got(jobs.wargear_profile(spark, folder)) == sorted(norm(w) for w in want)
     counts = [(t, len(store[t])) for t in COLUMNS]
     assert got(jobs.table_counts(spark, folder)) == sorted(norm(c) for c in counts)
+
+
+def test_clustered_write_layout(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/sf0.01"
+    df = jobs.clustered_write(spark, folder)
+    stored = jobs.load_datasheet_wargear(spark, folder)
+    assert got(df) == got(stored)
+    keyed = df.select(F.input_file_name().alias("f"), "datasheet_id", "line", "line_in_wargear").collect()
+    files = {}
+    for r in keyed:
+        files.setdefault(r.f, []).append((r.datasheet_id, r.line, r.line_in_wargear))
+    spans = sorted((min(v), max(v), v) for v in files.values())
+    for (lo, hi, keys), nxt in zip(spans, spans[1:] + [None]):
+        assert keys == sorted(keys)
+        if nxt is not None:
+            assert hi < nxt[0]
