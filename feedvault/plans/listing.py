@@ -17,12 +17,12 @@ from feedvault.plans import refresh as rf
 from feedvault.plans import store as st
 from feedvault.sources.feed import Feed
 
-LISTING_TABLES = ("factions", "source", "datasheets")
-
-
-def feed_of_frames(spark: SparkSession, frames: dict[str, DataFrame], snap_id: int = 1) -> Feed:
+def feed_of_frames(spark: SparkSession, frames: dict[str, DataFrame], snap_id: int = 1,
+                   headers: dict[str, str] | None = None) -> Feed:
     """A one-delivery feed over landed-style frames keyed by stored table name; each frame
-    has ``row_no`` and the file's columns as strings."""
+    has ``row_no`` and the file's columns as strings.  ``headers`` gives a file's raw header
+    line where it differs from the expected one (aliases, padding)."""
+    headers = headers or {}
     tables, files = {}, []
     for name, df in frames.items():
         s = catalog.spec(name)
@@ -31,18 +31,27 @@ def feed_of_frames(spark: SparkSession, frames: dict[str, DataFrame], snap_id: i
             *[(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c)
               for c in [f.name for f in catalog.landed_schema(s).fields] if c not in ("snap_id", "row_no")],
         )
-        files.append((snap_id, s.file_name, 200, "|".join(s.feed_columns)))
+        files.append((snap_id, s.file_name, 200, headers.get(name, "|".join(s.feed_columns))))
     tables["feed_files"] = spark.createDataFrame(files, catalog.FEED_FILES_SCHEMA)
     return Feed(spark, "", tables)
 
 
+def load_frames(spark: SparkSession, frames: dict[str, DataFrame], root: str,
+                headers: dict[str, str] | None = None, run_ts=None) -> st.Store:
+    """Load landed-style frames as one delivery into a new store at ``root`` holding exactly
+    those tables, with the refresh's loaders and checks; raise if the checks fail."""
+    feed = feed_of_frames(spark, frames, headers=headers)
+    names = tuple(t for t in catalog.BY_NAME if t in frames)
+    store = st.create_store(spark, root, tables=names)
+    delivered = {catalog.spec(n).file_name for n in frames}
+    plan = rf.Plan([1], {1: delivered}, {1: None}, {1: run_ts}, {1: run_ts})
+    folder, published = rf.stage_and_publish(feed, plan, 1, store, root)
+    if published is None:
+        raise ValueError(f"the rows break the stored tables' constraints; see {folder}/_violations")
+    return published
+
+
 def faction_listing(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> DataFrame:
     """Load ``frames`` (factions, source, datasheets) into a new store at ``root`` and list
     each faction's datasheets with their name rank."""
-    feed = feed_of_frames(spark, frames)
-    store = st.create_store(spark, root, tables=LISTING_TABLES)
-    plan = rf.Plan([1], {1: {catalog.spec(n).file_name for n in frames}}, {1: None}, {1: None}, {1: None})
-    load, folder, ok = rf.stage_delivery(feed, plan, 1, store, root)
-    if not ok:
-        raise ValueError(f"the rows break the stored tables' constraints; see {folder}/_violations")
-    return lookups.datasheets_by_faction(rf.publish(load, root))
+    return lookups.datasheets_by_faction(load_frames(spark, frames, root))

@@ -217,7 +217,7 @@ def load_delivery(
     before: Store,
     run_ts: datetime | None,
     delivered: set[str],
-    tables: tuple[str, ...] = catalog.CORE_TABLES,
+    tables: tuple[str, ...] = tuple(catalog.BY_NAME),
     stage: str | None = None,
 ) -> DeliveryLoad:
     """Plan the load of one delivery into ``before``: only files in ``delivered`` (file names

@@ -139,7 +139,7 @@ QUARANTINE_SCHEMA = "table_name string, snap_id bigint, row_no bigint, reason st
 def rejected(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Input rows of the staged deliveries that their loaders drop, with the reason."""
     frames = []
-    for name in catalog.CORE_TABLES:
+    for name in catalog.BY_NAME:
         tagged = staged_union(spark, folders, name, "snap_id bigint, row_no bigint, reason string")
         frames.append(tagged.where(F.col("reason").isNotNull()).select(
             F.lit(name).alias("table_name"), "snap_id", "row_no", "reason"
