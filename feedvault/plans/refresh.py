@@ -284,28 +284,29 @@ _STAGED_CACHE: dict[tuple[str, int], str] = {}
 def staged_folders(spark: SparkSession, feed_dir: str, root: str, only_run: bool = False) -> list[tuple]:
     """(log entry, staged folder) per handled delivery.
 
-    A delivery the refresh ran was staged by it.  With ``only_run`` false, a skipped delivery
-    is staged here too, against the store just before it (the gate ignored), once per store.
+    A delivery the refresh ran was staged by it.  With ``only_run`` false, each skipped
+    delivery is staged here too, against the store just before it (the gate ignored), once
+    per store; skipped deliveries are independent of each other and staged concurrently.
     """
-    feed = read_feed(spark, feed_dir)
-    plan = None
-    befores = None
+    entries = [e for e in st.log_entries(spark, root) if e.snap_id != 0]
+    missing = [e for e in entries if not e.staged and not only_run and (root, e.snap_id) not in _STAGED_CACHE]
+    if missing:
+        feed = read_feed(spark, feed_dir)
+        plan = make_plan(feed)
+        befores = store_before_each(spark, root)
+
+        def stage(e):
+            return e.snap_id, stage_delivery(feed, plan, e.snap_id, befores[e.snap_id], root)[1]
+
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            for k, folder in pool.map(stage, missing):
+                _STAGED_CACHE[(root, k)] = folder
     out = []
-    for e in st.log_entries(spark, root):
-        if e.snap_id == 0:
-            continue
+    for e in entries:
         if e.staged:
             out.append((e, e.staged))
-            continue
-        if only_run:
-            continue
-        key = (root, e.snap_id)
-        if key not in _STAGED_CACHE:
-            plan = plan or make_plan(feed)
-            befores = befores or store_before_each(spark, root)
-            _, folder, _ = stage_delivery(feed, plan, e.snap_id, befores[e.snap_id], root)
-            _STAGED_CACHE[key] = folder
-        out.append((e, _STAGED_CACHE[key]))
+        elif not only_run:
+            out.append((e, _STAGED_CACHE[(root, e.snap_id)]))
     return out
 
 
