@@ -28,12 +28,15 @@ def local_session(cores: int = 8, app: str = "feedvault") -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and set as the
-    session's checkpoint folder, so later calls share it.
+    Only a local session that names none gets a fresh local folder, set as its checkpoint
+    folder so later calls share it; on a cluster the setting is required, as every store,
+    staging folder and stream checkpoint must survive the loss of any one machine.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="feedvault-")
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir() or d
@@ -42,5 +45,6 @@ def work_dir(spark: SparkSession) -> str:
 
 def store_root_for(spark: SparkSession, feed_dir: str) -> str:
     """The store that replays the feed at ``feed_dir``, under the shared work folder."""
-    key = hashlib.sha1(os.path.abspath(feed_dir).encode()).hexdigest()[:16]
+    name = feed_dir.rstrip("/") if "://" in feed_dir else os.path.abspath(feed_dir)
+    key = hashlib.sha1(name.encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/stores/{key}"
