@@ -52,8 +52,8 @@ def primary_key_violations(load: DeliveryLoad) -> DataFrame:
         s = t.spec
         if s.kind == "marker":
             continue  # equal versions merge into one stored row
-        c = t.candidates.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in s.key]))
-        parts.append(c.select(F.lit(name).alias("table_name"), F.array(*[F.col(k).cast("string") for k in s.key]).alias("key_values")))
+        present, projected = _key_columns(name)
+        parts.append(t.candidates.where(present).select(*projected))
     if not parts:
         return load.before.spark.createDataFrame([], PK_SCHEMA)
     keys = reduce(DataFrame.unionAll, parts)
@@ -61,6 +61,14 @@ def primary_key_violations(load: DeliveryLoad) -> DataFrame:
     return g.select(_lit_snap(load), "table_name", "key_values", "occurrences")
 
 
+@lru_cache(maxsize=None)
+def _key_columns(table: str) -> tuple[Column, tuple[Column, ...]]:
+    """(all key parts present, (table name, key parts as text)) for a table; built once."""
+    key = catalog.spec(table).key
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    return present, (F.lit(table).alias("table_name"), F.array(*[F.col(k).cast("string") for k in key]).alias("key_values"))
+
+
 @lru_cache(maxsize=None)
 def _problems(table: str) -> Column:
     """The non-NULL problems of a candidate row as an array; built once per table, since the
@@ -160,19 +168,24 @@ _VIOLATION_TYPES = dict(f.split() for f in VIOLATION_SCHEMA.split(", "))
 
 
 def _unify(df: DataFrame, check: str, rename: dict[str, str] | None = None) -> DataFrame:
-    rename = rename or {}
-    cols = {rename.get(c, c): F.col(c) for c in df.columns}
-    cols["check"] = F.lit(check)
-    return df.select(
-        *[(cols[c] if c in cols else F.lit(None)).cast(_VIOLATION_TYPES[c]).alias(c) for c in _VIOLATION_COLUMNS]
-    )
+    return df.select(*_unified_columns(tuple(df.columns), check, tuple(sorted((rename or {}).items()))))
+
+
+@lru_cache(maxsize=None)
+def _unified_columns(columns: tuple[str, ...], check: str, rename: tuple[tuple[str, str], ...]) -> tuple[Column, ...]:
+    """The violation schema's columns from a check's own columns; built once per shape."""
+    names = dict(rename)
+    cols = {names.get(c, c): F.col(c) for c in columns}
+    if check:
+        cols["check"] = F.lit(check)
+    return tuple((cols[c] if c in cols else F.lit(None)).cast(_VIOLATION_TYPES[c]).alias(c) for c in _VIOLATION_COLUMNS)
 
 
 def violations(load: DeliveryLoad) -> DataFrame:
     """Every violation of the delivery's candidate rows in one frame: three shuffles in all
     (keys, column values, references), written by one Spark job."""
     cv = column_violations(load)
-    cv = cv.select(*[(F.col(c) if c in cv.columns else F.lit(None)).cast(_VIOLATION_TYPES[c]).alias(c) for c in _VIOLATION_COLUMNS])
+    cv = cv.select(*_unified_columns(tuple(cv.columns), "", ()))
     return reduce(DataFrame.unionByName, [
         _unify(primary_key_violations(load), "primary key", {"occurrences": "rows"}),
         cv,
