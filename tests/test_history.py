@@ -146,3 +146,60 @@ def test_clustered_write_layout(spark, data_root):
         assert keys == sorted(keys)
         if nxt is not None:
             assert hi < nxt[0]
+
+
+def test_more_lookups(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    _, store = history(folder)
+    ds = {i: r for (i,), r in store["datasheets"].items()}
+    strat = {i: r for (i,), r in store["stratagems"].items()}
+    abil = {i: r for (i,), r in store["abilities"].items()}
+    fac = {i: r["name"] for (i,), r in store["factions"].items()}
+    links = store["datasheets_stratagems"].values()
+    want = [(r["datasheet_id"], r["stratagem_id"], strat[r["stratagem_id"]]["name"], strat[r["stratagem_id"]]["type"],
+             strat[r["stratagem_id"]]["cp_cost"], strat[r["stratagem_id"]]["phase"]) for r in links if r["stratagem_id"] in strat]
+    assert got(jobs.stratagems_for_datasheet(spark, folder)) == sorted(norm(w) for w in want)
+    want = [(r["datasheet_id"], r["attached_datasheet_id"], ds[r["datasheet_id"]]["name"], ds[r["attached_datasheet_id"]]["name"])
+            for r in store["datasheets_leader"].values() if r["datasheet_id"] in ds and r["attached_datasheet_id"] in ds]
+    assert got(jobs.leader_attachments(spark, folder)) == sorted(norm(w) for w in want)
+    want = [(r["keyword"], r["datasheet_id"], ds[r["datasheet_id"]]["name"], r["is_faction_keyword"])
+            for r in store["datasheets_keywords"].values() if r["datasheet_id"] in ds]
+    assert got(jobs.datasheets_by_keyword(spark, folder)) == sorted(norm(w) for w in want)
+    summary = []
+    for f, name in fac.items():
+        mine = {i for i, r in ds.items() if r["faction_id"] == f}
+        summary.append((f, name, len(mine), sum(r["faction_id"] == f for r in strat.values()),
+                        sum(r["faction_id"] == f for r in abil.values()),
+                        sum(r["datasheet_id"] in mine for r in store["datasheets_wargear"].values())))
+    assert got(jobs.faction_summary(spark, folder)) == sorted(norm(s) for s in summary)
+    cards = []
+    for i, r in ds.items():
+        kw = sorted(((k["keyword"], k["is_faction_keyword"]) for k in store["datasheets_keywords"].values()
+                     if k["datasheet_id"] == i), key=lambda x: x[0].encode())
+        wg = sorted(((w["line"], w["line_in_wargear"], w["name"], w["range"], w["type"], w["a"], w["bs_ws"], w["s"],
+                      w["ap"], w["d"]) for w in store["datasheets_wargear"].values() if w["datasheet_id"] == i),
+                    key=lambda x: (x[0], x[1]))
+        ab = sorted(((a["line"], a["ability_id"],
+                      abil[a["ability_id"]]["name"] if a["ability_id"] is not None else a["name"],
+                      abil[a["ability_id"]]["description"] if a["ability_id"] is not None else a["description"])
+                     for a in store["datasheets_abilities"].values() if a["datasheet_id"] == i), key=lambda x: x[0])
+        st_ids = sorted((s["stratagem_id"] for s in links if s["datasheet_id"] == i), key=str.encode)
+        leads = sorted((x["attached_datasheet_id"] for x in store["datasheets_leader"].values() if x["datasheet_id"] == i),
+                       key=str.encode)
+        cards.append((i, r["name"], fac.get(r["faction_id"]), kw, wg, ab, st_ids, leads))
+    assert got(jobs.datasheet_cards(spark, folder)) == sorted(norm(c) for c in cards)
+
+
+def test_forced_refresh(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    h, store = history(folder)
+    applied = [x for x in h if x[2] == "applied"]
+    newest_markers = {x["last_update"] for x in Feed(folder).rows("feed_versions", applied[-1][0])}
+    rows = {r.table_name: r for r in jobs.forced_refresh(spark, folder).collect()}
+    assert set(rows) == set(COLUMNS)
+    for t, r in rows.items():
+        assert r.rows_changed == 0
+        assert r.rows_before == len(store[t])
+        if t != "last_update":
+            assert r.rows_after == r.rows_before
+    assert rows["last_update"].rows_after == len(newest_markers)
