@@ -1,18 +1,18 @@
 """Ranks within groups that stay correct and parallel when one group is huge.
 
-A window partitioned by the group sends each group to one task.  These helpers
-split the work instead:
-
-* ``position_within``: rows are range-partitioned on (group, order), so a large
-  group spans several partitions; each partition numbers its rows locally and a
-  small per-(group, partition) count supplies the offset of earlier partitions.
-* ``rank_by_value``: rows are first counted per (group, value); the running sum
-  over those counts gives the rank, and is joined back.
+A window partitioned by the group sends each group to one task.  Here the rows are
+range-partitioned on (group, order) instead, so a large group spans several
+partitions; each partition sums within itself, and a small per-(group, partition)
+total supplies the offset of the earlier partitions.  On top of that prefix sum:
+
+* ``position_within``: the 1-based position of each row in its group;
+* ``rank_by_value``: 1 plus the number of rows with a smaller value, computed over
+  the distinct values of each group (counted first) and joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,28 +27,37 @@ def range_partitions(spark, input_bytes: int | None = None) -> int:
     return n
 
 
+def prefix_within(df: DataFrame, group: list[str], order: list[str], weight: Column, name: str,
+                  input_bytes: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows before this one in its group, in
+    ``order`` (unique within the group)."""
+    n = range_partitions(df.sparkSession, input_bytes)
+    ranged = df.withColumn("_w", weight).repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
+    before = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+    totals = local.groupBy(*group, "_pid").agg(F.sum("_w").alias("_t"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).drop("_t")
+    keys = [*group, "_pid"]
+    o = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_off")
+    out = local.join(o, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys], "inner")
+    return out.withColumn(name, F.col("_local") + F.col("_off")).drop("_w", "_pid", "_local", "_off", *[f"_o_{k}" for k in keys])
+
+
 def position_within(df: DataFrame, group: list[str], order: list[str], name: str,
                     input_bytes: int | None = None) -> DataFrame:
     """1-based position of each row within its group when sorted by ``order``
     (unique within the group); ``input_bytes`` sizes the range partitions."""
-    n = range_partitions(df.sparkSession, input_bytes)
-    ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))
-    )
-    counts = local.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = local.join(offsets, [*group, "_pid"], "inner")
-    return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
+    out = prefix_within(df, group, order, F.lit(1), "_before", input_bytes)
+    return out.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
 
 
 def rank_by_value(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
     """1 plus the number of rows of the same group whose ``value`` sorts before this one
     (byte order); equal values share a rank."""
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.withColumn(name, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int")).drop("_n")
+    ranks = prefix_within(counts, group, [value], F.col("_n"), "_before")
+    ranks = ranks.select(*group, value, (F.col("_before") + 1).cast("int").alias(name))
     keys = [*group, value]
     r = ranks.select(*[F.col(k).alias(f"_r_{k}") for k in keys], name)
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]

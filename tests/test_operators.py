@@ -53,3 +53,17 @@ def test_delete_by_keys_ignores_null(spark):
     kept, deleted = delete_by_keys(stored, "datasheet_id", keys)
     assert sorted(r.line for r in kept.collect()) == [2, 3]
     assert [r.line for r in deleted.collect()] == [1]
+
+
+def test_rank_by_value_in_a_hot_group(spark):
+    rows = [("hot", f"n{i % 997:04d}") for i in range(5000)] + [("cold", "a")]
+    df = spark.createDataFrame(rows, "grp string, name string").repartition(5)
+    got = {(r.grp, r.name): r.rank for r in rank_by_value(df, ["grp"], "name", "rank").collect()}
+    names = sorted({n for g, n in rows if g == "hot"})
+    per = {n: sum(1 for g, m in rows if g == "hot" and m == n) for n in names}
+    expected, seen = {}, 0
+    for n in names:
+        expected[("hot", n)] = seen + 1
+        seen += per[n]
+    expected[("cold", "a")] = 1
+    assert got == expected
