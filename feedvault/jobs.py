@@ -46,11 +46,15 @@ def replay(spark: SparkSession, feed_dir: str) -> Replay:
 
 
 def refresh_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Replay every delivery (gate, load, validate, publish); one row per delivery with its
+    version, decision and outcome."""
     r = replay(spark, feed_dir)
     return rf.report(spark, r.root)
 
 
 def version_gate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which deliveries a refresh would run: each delivery's first marker version against
+    the newest version run before it."""
     return rf.version_gate(read_feed(spark, feed_dir))
 
 
