@@ -96,8 +96,9 @@ def make_plan(feed: Feed) -> Plan:
     for r in scan:
         delivered.setdefault(r.snap_id, set()).add(r.file_name)
     ms = marker_summary(feed).collect()
+    snaps = {r.snap_id for r in feed.manifest()} | {r.snap_id for r in ms}
     return Plan(
-        feed.deliveries(),
+        sorted(snaps),
         delivered,
         {r.snap_id: r.raw for r in ms},
         {r.snap_id: r.version for r in ms},
