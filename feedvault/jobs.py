@@ -90,6 +90,7 @@ latest_version = _over_store(lookups.latest_version)
 newest_marker = _over_store(lookups.newest_marker)
 import_summary = _over_store(lookups.import_summary)
 datasheet_cards = _over_store(lookups.datasheet_cards)
+keyword_variants = _over_store(lookups.keyword_variants)
 
 
 def _over_feed(fn):

@@ -185,3 +185,15 @@ def datasheet_cards(store: Store) -> DataFrame:
         empty("stratagem_ids", "array<string>"),
         empty("leads", "array<string>"),
     )
+
+
+def keyword_variants(store: Store) -> DataFrame:
+    """Stored keywords of one datasheet that differ only by letter case or surrounding
+    blanks: one row per datasheet and folded keyword with two or more spellings, listing
+    the spellings in code-point order."""
+    k = store.table("datasheets_keywords").select(
+        "datasheet_id", "keyword", F.lower(F.trim(F.col("keyword"))).alias("folded")
+    )
+    return k.groupBy("datasheet_id", "folded").agg(
+        F.array_sort(F.collect_set("keyword")).alias("spellings")
+    ).where(F.size("spellings") > 1)

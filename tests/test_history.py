@@ -203,3 +203,13 @@ def test_forced_refresh(spark, data_root):
         if t != "last_update":
             assert r.rows_after == r.rows_before
     assert rows["last_update"].rows_after == len(newest_markers)
+
+
+def test_keyword_variants(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    _, store = history(folder)
+    groups = {}
+    for r in store["datasheets_keywords"].values():
+        groups.setdefault((r["datasheet_id"], r["keyword"].strip(" ").lower()), set()).add(r["keyword"])
+    want = [(d, f, sorted(v, key=str.encode)) for (d, f), v in groups.items() if len(v) > 1]
+    assert got(jobs.keyword_variants(spark, folder)) == sorted(norm(w) for w in want)
