@@ -211,6 +211,39 @@ def stage_frames(frames: dict[str, DataFrame], folder: str | None) -> dict[str,
         return dict(pool.map(write, frames.items()))
 
 
+def _build(feed: Feed, snap_id: int, stored: set[str], delivered: set[str], tables: tuple[str, ...],
+           children: bool, load: DeliveryLoad | None, stage: str | None) -> dict[str, TableLoad]:
+    built = {}
+    for name in tables:
+        s = catalog.spec(name)
+        if (s.kind == "child") != children or s.file_name not in delivered or name not in stored:
+            continue
+        rows = feed.rows(s, snap_id)
+        if rows is None:
+            continue
+        header = feed.header_names(snap_id, s.file_name)
+        built[name] = _load_child(s, rows, header, load) if children else _load_parent(s, rows, header)
+    staged = stage_frames({n: t.tagged for n, t in built.items()}, stage)
+    for name, t in built.items():
+        t.tagged = staged[name]
+        if t.scope is not None and stage is not None:
+            t.scope = t.tagged.where(F.col("_in_scope")).select("datasheet_id").distinct()
+    return built
+
+
+def load_parents(
+    feed: Feed,
+    snap_id: int,
+    stored: set[str],
+    delivered: set[str],
+    tables: tuple[str, ...] = tuple(catalog.BY_NAME),
+    stage: str | None = None,
+) -> dict[str, TableLoad]:
+    """The parent tables' loads of one delivery.  They depend on the delivery's rows only,
+    not on the store, so they can be staged ahead of the delivery's turn."""
+    return _build(feed, snap_id, stored, delivered, tables, False, None, stage)
+
+
 def load_delivery(
     feed: Feed,
     snap_id: int,
@@ -219,31 +252,19 @@ def load_delivery(
     delivered: set[str],
     tables: tuple[str, ...] = tuple(catalog.BY_NAME),
     stage: str | None = None,
+    parents: dict[str, TableLoad] | None = None,
 ) -> DeliveryLoad:
     """Plan the load of one delivery into ``before``: only files in ``delivered`` (file names
     with rows in this delivery) are loaded; other tables stay as stored.
 
     With ``stage`` (a fresh folder) the tagged rows of every table are written there, parents
-    first, so that the children are filtered against the staged parents.
+    first, so that the children are filtered against the staged parents.  ``parents`` are
+    parent loads already staged in that folder by ``load_parents``.
     """
     load = DeliveryLoad(snap_id, run_ts, before)
-    for kind in ("parents", "children"):
-        built = {}
-        for name in tables:
-            s = catalog.spec(name)
-            if (s.kind == "child") != (kind == "children"):
-                continue
-            if s.file_name not in delivered or name not in before.paths:
-                continue
-            rows = feed.rows(s, snap_id)
-            if rows is None:
-                continue
-            header = feed.header_names(snap_id, s.file_name)
-            built[name] = _load_child(s, rows, header, load) if s.kind == "child" else _load_parent(s, rows, header)
-        staged = stage_frames({n: t.tagged for n, t in built.items()}, stage)
-        for name, t in built.items():
-            t.tagged = staged[name]
-            if t.scope is not None and stage is not None:
-                t.scope = t.tagged.where(F.col("_in_scope")).select("datasheet_id").distinct()
-            load.tables[name] = t
+    stored = set(before.paths)
+    if parents is None:
+        parents = load_parents(feed, snap_id, stored, delivered, tables, stage)
+    load.tables.update(parents)
+    load.tables.update(_build(feed, snap_id, stored, delivered, tables, True, load, stage))
     return load

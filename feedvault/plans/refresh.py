@@ -31,7 +31,7 @@ from feedvault import catalog
 from feedvault.functions import casts
 from feedvault.operators import integrity
 from feedvault.plans import store as st
-from feedvault.plans.loaders import DeliveryLoad, load_delivery
+from feedvault.plans.loaders import DeliveryLoad, load_delivery, load_parents
 from feedvault.sources.feed import Feed, path_exists, read_feed
 
 REPORT_SCHEMA = "snap_id bigint, version timestamp_ntz, decision string, outcome string"
@@ -171,7 +171,8 @@ def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | Non
     """Replay every delivery of the feed at ``feed_dir`` not yet handled by the store at ``root``.
 
     Returns one row per handled delivery: snap_id, version, decision, outcome.  ``stop_after``
-    stops the loop after that many deliveries, as a stopped job would.
+    stops the loop after that many deliveries, as a stopped job would.  While one delivery
+    is validated and published, the next one's parent rows are already being staged.
     """
     feed = read_feed(spark, feed_dir)
     store = st.create_store(spark, root)
@@ -179,17 +180,26 @@ def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | Non
     last_done = max(done)
     plan = make_plan(feed)
     stored_max = stored_max_version(store)
-    handled = 0
-    for k in plan.deliveries:
-        if k <= last_done:
-            continue
-        if stop_after is not None and handled >= stop_after:
-            break
-        store, stored_max = apply_delivery(feed, plan, k, store, stored_max, root)
-        handled += 1
+    todo = [k for k in plan.deliveries if k > last_done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    stored = set(store.paths)
+    with ThreadPoolExecutor(max_workers=1) as ahead:
+        staged = {}
+        for i, k in enumerate(todo):
+            if i + 1 < len(todo):
+                staged[todo[i + 1]] = ahead.submit(stage_parents, feed, plan, todo[i + 1], stored, root)
+            first = staged.pop(k, None)
+            store, stored_max = apply_delivery(feed, plan, k, store, stored_max, root, first)
     return report(spark, root)
 
 
+def stage_parents(feed: Feed, plan: Plan, k: int, stored: set[str], root: str):
+    """Stage one delivery's parent loads in a fresh folder: (folder, loads)."""
+    folder = stage_folder(root, k)
+    return folder, load_parents(feed, k, stored, plan.delivered.get(k, set()), stage=folder)
+
+
 def stage_folder(root: str, snap_id: int) -> str:
     return f"{root}/staged/{snap_id}-{uuid.uuid4().hex}"
 
@@ -216,14 +226,14 @@ def _validate(load: DeliveryLoad, plan: Plan, k: int, folder: str) -> bool:
     return plan.has_marker(k) and found.get["n"] == 0
 
 
-def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str):
+def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, parents=None):
     """Stage one delivery, then validate it and write its next tables at the same time.
 
     The tables are written to fresh folders that only the log makes visible, so writing
     them while the checks run costs nothing when the delivery fails: its log row keeps the
     previous store.  Returns the staged folder and the next store, or None on failure."""
-    folder = stage_folder(root, k)
-    load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder)
+    folder, staged = parents if parents is not None else stage_parents(feed, plan, k, set(store.paths), root)
+    load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder, parents=staged)
     with ThreadPoolExecutor(max_workers=2) as pool:
         checked = pool.submit(_validate, load, plan, k, folder)
         written = pool.submit(publish, load, root)
@@ -234,15 +244,17 @@ def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str
         return folder, written.result()
 
 
-def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str):
-    """Gate, load, validate and publish one delivery; return the store and newest version after it."""
+def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str, parents=None):
+    """Gate, load, validate and publish one delivery; return the store and newest version after it.
+
+    ``parents`` is a future of the delivery's parent loads staged ahead (see ``refresh``)."""
     spark = feed.spark
     version = plan.version.get(k)
     decision = gate(version, stored_max)
     if decision == "skip":
         st.append_log(spark, root, [(k, version, "skip", "skipped", store.paths, None)])
         return store, stored_max
-    folder, published = stage_and_publish(feed, plan, k, store, root)
+    folder, published = stage_and_publish(feed, plan, k, store, root, parents.result() if parents else None)
     if published is None:
         st.append_log(spark, root, [(k, version, "run", "failed", store.paths, folder)])
         return store, stored_max
