@@ -4,13 +4,15 @@ For each delivery not yet handled, in arrival order:
 
 1. gate: its version is its first marker row; run if nothing is stored, the
    version does not parse, or it is strictly later than the newest stored one;
-2. load: plan every delivered file's rows against the current store, parents
-   before children (see ``loaders``);
+2. load: stage every delivered file's tagged rows, parents before children, the
+   children filtered against the store after the parents (see ``loaders``); the
+   parents do not depend on the store and are staged while the previous delivery
+   is still being validated and published;
 3. validate: keys, required columns, references and domains of the rows to
-   write (one Spark action);
-4. publish: write the changed tables to a fresh folder, the version marker
-   last, then append the delivery's log row.  A failed delivery publishes
-   nothing; its log row keeps the previous store.
+   write (one Spark job), while the changed tables are written to a fresh folder,
+   the version marker last;
+4. publish: append the delivery's log record naming those folders.  A failed
+   delivery publishes nothing; its log record keeps the previous store.
 
 The loop runs over deliveries, a short list known from the feed's manifest;
 all row work is Spark jobs.  Only the gate's scalars reach the driver.
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 from functools import reduce
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedvault import catalog
@@ -67,7 +69,6 @@ def marker_summary(feed: Feed) -> DataFrame:
     m = feed.landed("feed_versions")
     if m is None:
         return feed.spark.createDataFrame([], "snap_id bigint, raw string, version timestamp_ntz, newest timestamp_ntz")
-    first = Window.partitionBy("snap_id").orderBy("row_no")
     parsed = m.select("snap_id", "row_no", "last_update", casts.to_version(F.col("last_update")).alias("v"))
     return parsed.groupBy("snap_id").agg(
         F.min_by("last_update", "row_no").alias("raw"),
@@ -282,15 +283,6 @@ def store_before_each(spark: SparkSession, root: str) -> dict[int, st.Store]:
     return out
 
 
-def store_after_each(spark: SparkSession, root: str) -> list[tuple[int, st.Store]]:
-    """(snap_id, store) after each applied delivery, in order."""
-    return [
-        (e.snap_id, st.Store(spark, dict(e.tables)))
-        for e in st.log_entries(spark, root)
-        if e.outcome == "applied"
-    ]
-
-
 _STAGED_CACHE: dict[tuple[str, int], str] = {}
 
 
