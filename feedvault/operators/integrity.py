@@ -26,15 +26,7 @@ from feedvault.functions import casts
 from feedvault.plans.loaders import DeliveryLoad, raw_name
 
 PK_SCHEMA = "snap_id bigint, table_name string, key_values array<string>, occurrences bigint"
-NN_SCHEMA = "snap_id bigint, table_name string, column_name string, null_rows bigint"
 FK_SCHEMA = "snap_id bigint, table_name string, column_name string, parent_table string, value string, rows bigint"
-DOMAIN_SCHEMA = "snap_id bigint, table_name string, column_name string, value string, problem string, rows bigint"
-
-
-def _union(frames: list[DataFrame], spark, schema: str) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def _lit_snap(load: DeliveryLoad) -> Column:
@@ -119,18 +111,6 @@ def column_violations(load: DeliveryLoad) -> DataFrame:
     ).select(_lit_snap(load), "check", "table_name", "column_name", "value", "problem", "rows")
 
 
-def not_null_violations(load: DeliveryLoad) -> DataFrame:
-    return column_violations(load).where(F.col("check") == "not null").select(
-        "snap_id", "table_name", "column_name", F.col("rows").alias("null_rows")
-    )
-
-
-def domain_violations(load: DeliveryLoad) -> DataFrame:
-    return column_violations(load).where(F.col("check") == "domain").select(
-        "snap_id", "table_name", "column_name", "value", "problem", "rows"
-    )
-
-
 def foreign_key_violations(load: DeliveryLoad, include_filtered: bool = False) -> DataFrame:
     """Non-NULL references with no parent, over every relationship in one anti join.
 

@@ -37,9 +37,6 @@ from feedvault.operators.merge import replace_children, upsert
 from feedvault.plans.store import Store
 from feedvault.sources.feed import Feed
 
-REASONS = ("orphan datasheet", "null line", "unknown ability", "unknown attached", "superseded")
-
-
 def raw_name(c: str) -> str:
     return f"_raw_{c}"
 
