@@ -92,12 +92,17 @@ class Plan:
 
 
 def make_plan(feed: Feed) -> Plan:
-    scan = scan_feed(feed).where("state = 'read'").select("snap_id", "file_name").collect()
+    """Read the per-delivery facts (files read, marker versions, the manifest); one row per
+    delivery and file at most, with the three small jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        scanned = pool.submit(lambda: scan_feed(feed).where("state = 'read'").select("snap_id", "file_name").collect())
+        markers = pool.submit(lambda: marker_summary(feed).collect())
+        manifest = pool.submit(feed.manifest)
+        scan, ms, files = scanned.result(), markers.result(), manifest.result()
     delivered: dict[int, set[str]] = {}
     for r in scan:
         delivered.setdefault(r.snap_id, set()).add(r.file_name)
-    ms = marker_summary(feed).collect()
-    snaps = {r.snap_id for r in feed.manifest()} | {r.snap_id for r in ms}
+    snaps = {r.snap_id for r in files} | {r.snap_id for r in ms}
     return Plan(
         sorted(snaps),
         delivered,
