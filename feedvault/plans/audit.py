@@ -267,12 +267,14 @@ def cast_boolean_columns(feed: Feed) -> DataFrame:
 
 
 def cast_int_columns(feed: Feed) -> DataFrame:
-    """Distinct raw integer texts with their value and whether it fits 32 bits."""
+    """Distinct raw integer texts with their value and whether it fits 32 bits (NULL when the
+    text is no integer, or one too long for 64 bits)."""
     raw = _distinct_raw(feed, [("wargear.line", "datasheet_wargear", "line"),
                                ("wargear.line_in_wargear", "datasheet_wargear", "line_in_wargear"),
                                ("abilities.line", "datasheet_abilities", "line")])
     r = F.col("raw")
-    return raw.select("column_name", "raw", casts.int_value(r).alias("value"), casts.int_fits(r).alias("fits"))
+    value = casts.int_value(r)
+    return raw.select("column_name", "raw", value.alias("value"), F.when(value.isNotNull(), casts.int_fits(r)).alias("fits"))
 
 
 def cast_date_columns(feed: Feed) -> DataFrame:

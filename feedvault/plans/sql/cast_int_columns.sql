@@ -11,6 +11,6 @@ WITH raw AS (
 )
 SELECT column_name, raw,
        TRY_CAST(digits AS BIGINT) AS value,
-       CASE WHEN digits IS NULL THEN NULL
-            ELSE coalesce(TRY_CAST(digits AS HUGEINT) BETWEEN -2147483648 AND 2147483647, false) END AS fits
+       CASE WHEN TRY_CAST(digits AS BIGINT) IS NULL THEN NULL
+            ELSE TRY_CAST(digits AS BIGINT) BETWEEN -2147483648 AND 2147483647 END AS fits
 FROM core
