@@ -187,6 +187,12 @@ def changed_datasheets(spark: SparkSession, feed_dir: str) -> DataFrame:
     return history.changed_datasheets(spark, replay(spark, feed_dir).root)
 
 
+def change_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per applied delivery, counts of inserted, updated, unchanged and absent datasheets,
+    and how often each column changed."""
+    return history.change_summary(spark, replay(spark, feed_dir).root)
+
+
 def stale_child_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stored child rows kept only because their datasheet was absent from the newest run."""
     r = replay(spark, feed_dir)

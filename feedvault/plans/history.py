@@ -213,3 +213,24 @@ def forced_refresh(feed: Feed, store: st.Store, root: str, run_ts) -> DataFrame:
     return names.join(u, "table_name", "left").select(
         "table_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_after", "rows_changed")]
     )
+
+
+CHANGE_KINDS = ("inserted", "updated", "unchanged", "absent")
+
+
+def change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per applied delivery, how many stored datasheets it inserted, updated, left unchanged
+    or did not deliver, and how often each column changed."""
+    changes = changed_datasheets(spark, root)
+    counts = changes.groupBy("snap_id").agg(
+        *[F.count_if(F.col("change") == k).cast("bigint").alias(k) for k in CHANGE_KINDS]
+    )
+    per_column = changes.select("snap_id", F.explode("changed_columns").alias("column_name")).groupBy(
+        "snap_id", "column_name").agg(F.count(F.lit(1)).alias("n"))
+    columns = per_column.groupBy("snap_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("column_name", "n")))).alias("column_changes")
+    )
+    return counts.join(columns, "snap_id", "left").select(
+        "snap_id", *CHANGE_KINDS,
+        F.coalesce(F.col("column_changes"), F.create_map().cast("map<string,bigint>")).alias("column_changes"),
+    )

@@ -213,3 +213,19 @@ def test_keyword_variants(spark, data_root):
         groups.setdefault((r["datasheet_id"], r["keyword"].strip(" ").lower()), set()).add(r["keyword"])
     want = [(d, f, sorted(v, key=str.encode)) for (d, f), v in groups.items() if len(v) > 1]
     assert got(jobs.keyword_variants(spark, folder)) == sorted(norm(w) for w in want)
+
+
+def test_change_summary(spark, folder):
+    detail = jobs.changed_datasheets(spark, folder).collect()
+    want = {}
+    for r in detail:
+        counts, cols = want.setdefault(r.snap_id, ({k: 0 for k in ("inserted", "updated", "unchanged", "absent")}, {}))
+        counts[r.change] += 1
+        for c in r.changed_columns:
+            cols[c] = cols.get(c, 0) + 1
+    got_rows = {r.snap_id: r for r in jobs.change_summary(spark, folder).collect()}
+    assert set(got_rows) == set(want)
+    for k, (counts, cols) in want.items():
+        r = got_rows[k]
+        assert (r.inserted, r.updated, r.unchanged, r.absent) == tuple(counts.values())
+        assert dict(r.column_changes) == cols
