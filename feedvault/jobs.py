@@ -9,6 +9,7 @@ resumable and runs once per feed folder, so later jobs reuse it.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from pathlib import Path
 from dataclasses import dataclass
@@ -34,15 +35,18 @@ class Replay:
 
 
 _REPLAYED: dict[str, Replay] = {}
+_REPLAY_LOCK = threading.Lock()
 
 
 def replay(spark: SparkSession, feed_dir: str) -> Replay:
-    """The store the refresh leaves after replaying every delivery of the feed."""
+    """The store the refresh leaves after replaying every delivery of the feed.  One writer
+    per store: jobs started from several threads wait for the same replay."""
     root = store_root_for(spark, feed_dir)
-    if root not in _REPLAYED:
-        rf.refresh(spark, feed_dir, root)
-        _REPLAYED[root] = Replay(read_feed(spark, feed_dir), root, st.open_store(spark, root))
-    return _REPLAYED[root]
+    with _REPLAY_LOCK:
+        if root not in _REPLAYED:
+            rf.refresh(spark, feed_dir, root)
+            _REPLAYED[root] = Replay(read_feed(spark, feed_dir), root, st.open_store(spark, root))
+        return _REPLAYED[root]
 
 
 def refresh_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
