@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedvault import jobs
 
@@ -25,10 +25,12 @@ def runnable() -> dict[str, object]:
         if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
             continue
         try:
-            params = list(inspect.signature(fn).parameters)
+            sig = inspect.signature(fn)
         except (TypeError, ValueError):
             continue
-        if params[:2] == ["spark", "feed_dir"] or params[:2] == ["spark", "data_dir"]:
+        params = list(sig.parameters)
+        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+        if returns_frame and params[:2] in (["spark", "feed_dir"], ["spark", "data_dir"]):
             out[name] = fn
     return out
 
