@@ -28,7 +28,7 @@ def got(df):
     return sorted(norm(tuple(r)) for r in df.collect())
 
 
-@pytest.fixture(params=["sf0.001", "odd"])
+@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
 
