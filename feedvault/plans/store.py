@@ -3,14 +3,16 @@
 Layout under a store root (a folder on the cluster's shared file system)::
 
     <root>/tables/<attempt>/<table>/   one folder per table version written
-    <root>/log/                        one row per handled delivery
+    <root>/staged/<delivery>-<id>/     a run's tagged rows and violations
+    <root>/log/<delivery>-<id>.json    one record per handled delivery
 
 Every write goes to a fresh, attempt-unique folder, so nothing is ever
-overwritten or deleted.  A delivery is published by appending its log row,
-which names the folder of every table after it; the row is appended only
-after all its tables are written, the version marker last.  Readers take the
-store from the newest log row, so a stopped refresh leaves the last published
-store in place and a restart resumes after the last logged delivery.
+overwritten or deleted.  A delivery is published by its log record, which
+names the folder of every table after it; the record is written only after
+all its tables are written, the version marker last, and renamed into place
+so it appears whole.  Readers take the store from the newest record, so a
+stopped refresh leaves the last published store in place and a restart
+resumes after the last logged delivery.
 """
 
 from __future__ import annotations

@@ -76,14 +76,6 @@ class Feed:
             self._manifest = self.feed_files.select("snap_id", "file_name", "http_status", "header").collect()
         return self._manifest
 
-    def deliveries(self) -> list[int]:
-        """Every delivery seen in feed_files or the marker table, in arrival order."""
-        snaps = self.feed_files.select("snap_id")
-        marker = self.landed("feed_versions")
-        if marker is not None:
-            snaps = snaps.unionByName(marker.select("snap_id"))
-        return sorted(r.snap_id for r in snaps.distinct().collect())
-
     def header_names(self, snap_id: int, file_name: str) -> list[str]:
         """Cleaned header names of one delivered file (see normalize_headers)."""
         from feedvault.sources.headers import clean_header_names
