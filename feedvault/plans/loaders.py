@@ -208,6 +208,12 @@ def stage_frames(frames: dict[str, DataFrame], folder: str | None) -> dict[str,
         return dict(pool.map(write, frames.items()))
 
 
+def worth_staging(s: TableSpec) -> bool:
+    """Whether a table's tagged rows are worth writing once: they involve a shuffle (keep-last
+    or reference filters).  A plain projection of the scan is cheaper to recompute."""
+    return s.kind == "child" or s.dedup_key is not None
+
+
 def _build(feed: Feed, snap_id: int, stored: set[str], delivered: set[str], tables: tuple[str, ...],
            children: bool, load: DeliveryLoad | None, stage: str | None) -> dict[str, TableLoad]:
     built = {}
@@ -220,9 +226,9 @@ def _build(feed: Feed, snap_id: int, stored: set[str], delivered: set[str], tabl
             continue
         header = feed.header_names(snap_id, s.file_name)
         built[name] = _load_child(s, rows, header, load) if children else _load_parent(s, rows, header)
-    staged = stage_frames({n: t.tagged for n, t in built.items()}, stage)
+    staged = stage_frames({n: t.tagged for n, t in built.items() if worth_staging(t.spec)}, stage)
     for name, t in built.items():
-        t.tagged = staged[name]
+        t.tagged = staged.get(name, t.tagged)
         if t.scope is not None and stage is not None:
             t.scope = t.tagged.where(F.col("_in_scope")).select("datasheet_id").distinct()
     return built
