@@ -41,3 +41,26 @@ def test_stored_table(spark, data_root, scale, table):
     got = sorted(norm(tuple(r)) for r in df.collect())
     want = sorted(norm(tuple(row[c] for c in cols)) for row in store[table].values())
     assert got == want
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    import tempfile
+
+    from feedvault.plans import refresh as rf
+    from feedvault.plans import store as st
+
+    folder = f"{data_root}/sf0.001"
+    report, store = expected(folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        root = tempfile.mkdtemp(prefix="replay-3-partitions-")
+        got_report = sorted(norm(tuple(r)) for r in rf.refresh(spark, folder, root).collect())
+        replayed = st.open_store(spark, root)
+        tables = {t: sorted(norm(tuple(r)) for r in replayed.table(t).collect()) for t in COLUMNS}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got_report == sorted(norm(r) for r in report)
+    for t, rows in tables.items():
+        cols = COLUMNS[t] + ["date_imported"]
+        assert rows == sorted(norm(tuple(row[c] for c in cols)) for row in store[t].values()), t
