@@ -35,3 +35,21 @@ def test_delete_by_keys_counts_and_refuses_unknown_tables(spark):
     assert got == {t: (0, 0) for t in catalog.CHILD_TABLES}
     with pytest.raises(KeyError):
         history.delete_by_keys(created, root, keys, tables=("datasheets_models",))
+
+
+def test_published_store_satisfies_its_constraints(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from feedvault import jobs
+
+    store = jobs.replay(spark, f"{data_root}/sf0.01").store
+    for t in catalog.CORE_TABLES:
+        s = catalog.spec(t)
+        df = store.table(t)
+        assert df.groupBy(*s.key).count().where("count > 1").count() == 0, t
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in s.required_columns]).first()
+        assert all(v == 0 for v in nulls), t
+        for fk in s.foreign_keys:
+            parent = store.table(fk.parent).select(F.col(fk.parent_column).alias("_p"))
+            refs = df.where(F.col(fk.column).isNotNull())
+            assert refs.join(parent, F.col(fk.column) == F.col("_p"), "left_anti").count() == 0, (t, fk.column)
