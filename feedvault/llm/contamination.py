@@ -156,7 +156,7 @@ _HITS = "struct<first:bigint,end:bigint>"
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
 
-def _scanner(block: list[tuple[str | None, list[bytes]]], window: int, clean: bool):
+def _scanner(block: list[tuple[str | None, list[bytes]]], window: int, clean: bool, id_col: str):
     made: list[ItemAutomaton] = []
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,7 @@ def _scanner(block: list[tuple[str | None, list[bytes]]], window: int, clean: bo
                 if clean:
                     texts.append(_without(text, new_spans) if new_spans else text)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": b.column("doc_id"), "text": pa.array(texts, pa.string()) if clean else b.column("text"),
+                id_col: b.column(id_col), "text": pa.array(texts, pa.string()) if clean else b.column("text"),
                 "n_words": pa.array(counts, pa.int64()), "spans": pa.array(spans, _SPANS), "items": pa.array(items, pa.list_(pa.string())),
             })
 
@@ -185,7 +185,7 @@ def _scanner(block: list[tuple[str | None, list[bytes]]], window: int, clean: bo
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool = False, block_words: int = 200_000,
                        id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, spans (word ranges that lie in an occurring window),
+    """Per row of ``docs``: its id, n_words, spans (word ranges that lie in an occurring window),
     items (ids whose windows occur, sorted) and, with ``clean``, text without those words.
 
     A window is ``window`` words in a row of an item; an item with fewer words is one window, one
@@ -194,11 +194,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, clea
     may be of any size.  Null texts have no words, null item ids count as an item whose id is null,
     items may repeat, and either table may be empty or have further columns, which are ignored.
     """
-    found = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+    found = docs.select(F.col(id_col).alias(id_col), F.col(text_col).cast("string").alias("text"),
                         F.lit(0).cast("bigint").alias("n_words"), F.array().cast(f"array<{_HITS}>").alias("spans"), F.array().cast("array<string>").alias("items"))
     blocks = list(item_blocks(items, item_col, item_text_col, block_words)) or [[]]
     for k, block in enumerate(blocks, 1):
-        found = found.mapInArrow(_scanner(block, window, clean and k == len(blocks)), found.schema)
+        found = found.mapInArrow(_scanner(block, window, clean and k == len(blocks), id_col), found.schema)
     return found if clean else found.drop("text")
 
 
