@@ -43,15 +43,19 @@ def _sets(words: int):
     return shingles
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are alike enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) with ``linked``, whether their full shingle sets are alike enough, and
+    ``own``, the first shingles of b that a lacks: as many as b may hold without a partner, and one
+    more."""
     pairs = written(pairs, "pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
     sets = written(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "doc bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+    spare = F.floor(F.size("y") * (100 - percent) / 100).cast("int") + 1
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (100 * both >= percent * (F.size("x") + F.size("y") - both)).alias("linked"), F.slice(F.array_except("y", "x"), F.lit(1), spare).alias("own"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,36 +64,29 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col:
 
     Two documents are linked when 100 times the shingles they share is at least ``percent`` times
     those that either has.  Equal sets count as one node from the start.  In each bucket of equal
-    bands, all nodes are first compared with the smallest; only where a bucket still spans several
-    groups are the nodes outside its largest group compared with the rest of it.  So a bucket of
-    thousands of copies costs thousands of comparisons, and no pair of texts in a bucket that could
-    join two groups is left out.
+    bands, every node is compared with the bucket's smallest set p.  A node x that isn't linked to p
+    can only be linked to another y, which is no smaller than p, if x and y share a shingle that p
+    lacks: else they share no more than x and p do.  So x is compared only with nodes that have such
+    a shingle in common.  Thousands of copies in a bucket thus cost thousands of comparisons, a
+    passage that many documents share costs none, and no link within a bucket is missed.
 
     A null or empty text has no shingles and no links; rows with a null id are returned as kept,
     with component_id null; rows that repeat an id share its group; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = written(texts.mapInArrow(_signatures(words), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"), "signatures")
-    filled = signed.where("set_key is not null and doc_id is not null")
-    nodes = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    banded = filled.groupBy("set_key").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("node"))
-    rows = banded.select("node", F.explode("bands").alias("band"))
+    nodes = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.min("n_shingles").alias("n"))
+    rows = nodes.select(F.struct("n", "node").alias("node"), F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("band", "least")
-    buckets = written(rows.join(shared, "band"), "buckets")
-
-    first = _confirmed(buckets.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), texts, words, percent)
-    links = written(first, "confirmed")
-    found = groups(links)
-
-    # buckets whose nodes aren't all in one group yet
-    labelled = buckets.join(found, "node", "left").select("band", "node", "least", F.coalesce("root", "node").alias("label"))
-    counted = labelled.groupBy("band", "label").count()
-    largest = counted.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    mixed = written(labelled.join(largest, "band"), "mixed")
-    few = mixed.where("label <> largest").select("band", F.col("node").alias("x"), F.col("label").alias("other"))
-    pairs = few.join(mixed, "band").where("label <> other and x <> least and node <> least and (label = largest or x < node)")
-    second = _confirmed(pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct(), texts, words, percent)
-    found = groups(links.union(second))
+    stars = rows.join(shared, "band").where("node <> least").select(F.col("least.node").alias("a"), F.col("node.node").alias("b")).distinct()
+
+    first = written(_compared(stars, texts, words, percent), "compared")
+    held = first.select("a", "linked", F.col("b").alias("y"), F.explode("own").alias("shingle"))
+    far = held.where("not linked").select("a", F.col("y").alias("x"), "shingle")
+    meet = far.join(held, ["a", "shingle"]).where("linked or x < y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    second = _compared(meet.distinct(), texts, words, percent)
+    found = groups(first.where("linked").select("a", "b").union(second.where("linked").select("a", "b")))
 
     named = nodes.join(found, "node", "left").select("set_key", F.coalesce("root", "node").alias("component"))
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component"))
