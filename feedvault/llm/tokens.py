@@ -20,11 +20,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-# A piece that falls apart into words, full stops, commas and single line breaks.
-_PLAIN = re.compile(rf" ?[{_LETTERS}]+[.,]?(?:\n[{_LETTERS}]+[.,]?)*")
-_PARTS = re.compile(rf" ?[{_LETTERS}]+|[.,\n]")
+_MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation, but for the apostrophe
+# A piece that falls apart into words, runs of punctuation and single line breaks.
+_PLAIN = re.compile(rf" ?[{_LETTERS}]+[{_MARKS}]*(?:\n[{_LETTERS}]+[{_MARKS}]*)*")
+_PARTS = re.compile(rf" ?[{_LETTERS}]+|[{_MARKS}]+|\n")
 _ODD_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 16_000_000
 
 
 class WordTokenizer:
@@ -86,10 +87,11 @@ class WordTokenizer:
             return ids
         if not _PLAIN.fullmatch(text):
             return self._whole(text) if text else b""
-        return b"".join([self.words.get(p) or self._word(p) for p in _PARTS.findall(text)])
+        find = self.words.get
+        return b"".join([self._word(p) if (ids := find(p)) is None else ids for p in _PARTS.findall(text)])
 
     def _word(self, word: str) -> bytes:
-        """Ids of one word, stop, comma or line break, by the file's own merges."""
+        """Ids of one word, run of punctuation or line break, by the file's own merges."""
         if len(self.words) > self.remember:
             self.words = {} if self.space else {"\n": b""}
         if word == "\n" and not self.space:
