@@ -70,7 +70,7 @@ def _files(path: str, end_id: int, size: int, file_tokens: int):
     return write
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, size: int = 2048, file_tokens: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, size: int = 2048, file_tokens: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the ids of every text, each followed by ``end_id``, to Arrow files in ``folder``.
 
     Rows are range-partitioned by id.  The files go through Spark's text writer, one value a file,
