@@ -220,6 +220,19 @@ CHILD_TABLES: tuple[str, ...] = tuple(t for t in CORE_TABLES if BY_NAME[t].kind
 FEED_TABLES: tuple[str, ...] = tuple(BY_NAME[t].landed for t in CORE_TABLES)
 
 
+# Landed tables that hold the rows of several files, told apart by their file_name column.
+SHARED_LANDED: dict[str, str] = {
+    "Enhancements.csv": "detachment_rules",
+    "Detachment_abilities.csv": "detachment_rules",
+    "Datasheets_models.csv": "datasheet_lines",
+    "Datasheets_options.csv": "datasheet_lines",
+    "Datasheets_unit_composition.csv": "datasheet_lines",
+    "Datasheets_models_cost.csv": "datasheet_lines",
+    "Datasheets_enhancements.csv": "datasheet_links",
+    "Datasheets_detachment_abilities.csv": "datasheet_links",
+}
+
+
 def spec(name: str) -> TableSpec:
     if name not in BY_NAME:
         raise KeyError(f"not a stored table: {name}")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-_INT_TEXT = r"^[+-]?[0-9]+(_[0-9]+)*$"
-_VERSION_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DIGITS = r"^[0-9]+$"
+_INT_TEXT = r"\A[+-]?[0-9]+(_[0-9]+)*\z"
+_VERSION_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def to_bool(c: Column) -> Column:
@@ -32,7 +32,7 @@ def to_bool(c: Column) -> Column:
 def _int_core(c: Column) -> Column:
     """The sign and digits of an integer text with blanks and digit-group underscores removed,
     or NULL when the text is not an integer."""
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(c, r"\A\s+|\s+\z", "")
     return F.when(stripped.rlike(_INT_TEXT), F.regexp_replace(stripped, "_", ""))
 
 
@@ -73,7 +73,7 @@ def to_date_dmy(c: Column) -> Column:
     """Date of a day.month.year text; NULL for other shapes and for impossible dates."""
     p = _date_parts(c)
     d, m, y = F.get(p, 0), F.get(p, 1), F.get(p, 2)
-    ok = date_shaped(c) & d.rlike(_DIGITS) & m.rlike(_DIGITS) & y.rlike(r"^[0-9]{4}$")
+    ok = date_shaped(c) & d.rlike(_DIGITS) & m.rlike(_DIGITS) & y.rlike(r"\A[0-9]{4}\z")
     day, month = d.try_cast("int"), m.try_cast("int")
     text = F.format_string("%s-%02d-%02d", y, month, day)
     return F.when(ok & (y != "0000") & day.isNotNull() & month.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))

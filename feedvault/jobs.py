@@ -17,6 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedvault import catalog
 from feedvault.operators import integrity
 from feedvault.operators.dedup import keep_last
 from feedvault.plans import audit, history, lookups
@@ -32,23 +33,33 @@ class Replay:
     feed: Feed
     root: str
     store: st.Store
+    deliveries: frozenset[int]
 
 
 _REPLAYED: dict[str, Replay] = {}
 _REPLAY_LOCK = threading.Lock()
 
 
-def replay(spark: SparkSession, feed_dir: str) -> Replay:
+def replay(spark: SparkSession, feed_dir: str, full: bool = False) -> Replay:
     """The store the refresh leaves after replaying every delivery of the feed.  One writer
-    per store: jobs started from several threads wait for the same replay."""
-    root = store_root_for(spark, feed_dir)
+    per store: jobs started from several threads wait for the same replay.  Deliveries that
+    landed since the last call are applied on top of it."""
+    root = store_root_for(spark, feed_dir) + ("-full" if full else "")
     with _REPLAY_LOCK:
-        if root not in _REPLAYED:
-            rf.refresh(spark, feed_dir, root)
-            _REPLAYED[root] = Replay(read_feed(spark, feed_dir), root, st.open_store(spark, root))
+        feed = read_feed(spark, feed_dir, full)
+        landed = frozenset(r.snap_id for r in feed.manifest())
+        if root not in _REPLAYED or not landed <= _REPLAYED[root].deliveries:
+            rf.refresh(spark, feed_dir, root, full=full)
+            _REPLAYED[root] = Replay(feed, root, st.open_store(spark, root), landed)
         return _REPLAYED[root]
 
 
+def refresh_full_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Replay every delivery of all nineteen files, validated as a whole; each stored table's rows
+    after each delivery."""
+    return rf.table_report(spark, replay(spark, feed_dir, full=True).root)
+
+
 def refresh_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Replay every delivery (gate, load, validate, publish); one row per delivery with its
     version, decision and outcome."""
@@ -63,11 +74,10 @@ def version_gate(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stored_table(name: str):
+    """The eight tables beyond the core come from the replay of all files."""
+
     def job(spark: SparkSession, feed_dir: str) -> DataFrame:
-        r = replay(spark, feed_dir)
-        if name in r.store.paths:
-            return r.store.table(name)
-        return st.empty_table(spark, name)
+        return replay(spark, feed_dir, full=name not in catalog.CORE_TABLES).store.table(name)
 
     job.__name__ = f"stored_{name}"
     job.__doc__ = f"The stored {name} table after the replay (empty when the feed never delivers its file)."

@@ -74,7 +74,10 @@ def _problem_items(s: catalog.TableSpec) -> list[Column]:
     items = []
     for c in s.columns:
         if c.required or c.name in s.key:
-            items.append(("not null", c.name, F.lit(None).cast("string"), F.when(F.col(c.name).isNull(), F.lit("null"))))
+            missing = F.col(c.name).isNull()
+            if c.dtype == "int":  # an integer too large to hold is a domain problem, not a NULL
+                missing &= ~F.coalesce(casts.int_text(F.col(raw_name(c.name))), F.lit(False))
+            items.append(("not null", c.name, F.lit(None).cast("string"), F.when(missing, F.lit("null"))))
     for c in s.columns:
         if c.dtype == "string" and c.max_length is not None:
             v = F.col(c.name)

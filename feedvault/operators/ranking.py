@@ -12,9 +12,13 @@ total supplies the offset of the earlier partitions.  On top of that prefix sum:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedvault.session import work_dir
+
 
 def range_partitions(spark, input_bytes: int | None = None) -> int:
     """Partitions for a range repartition: the session's shuffle partitions, or more when
@@ -32,7 +36,12 @@ def prefix_within(df: DataFrame, group: list[str], order: list[str], weight: Col
     """Add ``name``: the sum of ``weight`` over the rows before this one in its group, in
     ``order`` (unique within the group)."""
     n = range_partitions(df.sparkSession, input_bytes)
-    ranged = df.withColumn("_w", weight).repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
+    dealt = df.withColumn("_w", weight).repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries are sampled anew each time they are computed, so both branches below must
+    # read one written copy.
+    folder = f"{work_dir(df.sparkSession)}/ranked/{uuid.uuid4().hex}"
+    dealt.write.parquet(folder)
+    ranged = df.sparkSession.read.schema(dealt.schema).parquet(folder)
     before = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     totals = local.groupBy(*group, "_pid").agg(F.sum("_w").alias("_t"))

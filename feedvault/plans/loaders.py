@@ -219,7 +219,7 @@ def _build(feed: Feed, snap_id: int, stored: set[str], delivered: set[str], tabl
     built = {}
     for name in tables:
         s = catalog.spec(name)
-        if (s.kind == "child") != children or s.file_name not in delivered or name not in stored:
+        if (s.kind == "child") != children or s.file_name not in delivered:
             continue
         rows = feed.rows(s, snap_id)
         if rows is None:

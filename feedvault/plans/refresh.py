@@ -9,9 +9,9 @@ For each delivery not yet handled, in arrival order:
    parents do not depend on the store and are staged while the previous delivery
    is still being validated and published;
 3. validate: keys, required columns, references and domains of the rows to
-   write (one Spark job), while the changed tables are written to a fresh folder,
-   the version marker last;
-4. publish: append the delivery's log record naming those folders.  A failed
+   write (one Spark job);
+4. publish: write the changed tables to a fresh folder, the version marker last, and
+   append the delivery's log record naming it.  A failed
    delivery publishes nothing; its log record keeps the previous store.
 
 The loop runs over deliveries, a short list known from the feed's manifest;
@@ -173,14 +173,15 @@ def publish(load: DeliveryLoad, root: str) -> st.Store:
     return load.before.with_paths(paths)
 
 
-def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | None = None) -> DataFrame:
+def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | None = None, full: bool = False) -> DataFrame:
     """Replay every delivery of the feed at ``feed_dir`` not yet handled by the store at ``root``.
 
     Returns one row per handled delivery: snap_id, version, decision, outcome.  ``stop_after``
     stops the loop after that many deliveries, as a stopped job would.  While one delivery
-    is validated and published, the next one's parent rows are already being staged.
+    is validated and published, the next one's parent rows are already being staged.  With
+    ``full`` the files that ``further_files`` lists are loaded and validated too.
     """
-    feed = read_feed(spark, feed_dir)
+    feed = read_feed(spark, feed_dir, full)
     store = st.create_store(spark, root)
     done = {e.snap_id for e in st.log_entries(spark, root)}
     last_done = max(done)
@@ -233,21 +234,13 @@ def _validate(load: DeliveryLoad, plan: Plan, k: int, folder: str) -> bool:
 
 
 def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, parents=None):
-    """Stage one delivery, then validate it and write its next tables at the same time.
-
-    The tables are written to fresh folders that only the log makes visible, so writing
-    them while the checks run costs nothing when the delivery fails: its log row keeps the
-    previous store.  Returns the staged folder and the next store, or None on failure."""
+    """Stage one delivery, validate it, and only then write its next tables.  Returns the staged
+    folder and the next store, or None where a check fails."""
     folder, staged = parents if parents is not None else stage_parents(feed, plan, k, set(store.paths), root)
     load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder, parents=staged)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        checked = pool.submit(_validate, load, plan, k, folder)
-        written = pool.submit(publish, load, root)
-        ok = checked.result()
-        if not ok:
-            written.exception()  # a failing delivery may not even cast; its folders stay unread
-            return folder, None
-        return folder, written.result()
+    if not _validate(load, plan, k, folder):
+        return folder, None
+    return folder, publish(load, root)
 
 
 def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str, parents=None):
@@ -277,6 +270,22 @@ def report(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def table_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per handled delivery and table of the catalog: the delivery's outcome and the
+    table's stored rows after it, 0 while it has none."""
+    entries = [e for e in st.log_entries(spark, root) if e.snap_id > 0]
+    states = spark.createDataFrame(
+        [(e.snap_id, t, e.outcome, e.tables[t].rstrip("/").split("/")[-2] if t in e.tables else None) for e in entries for t in catalog.BY_NAME],
+        "snap_id bigint, table_name string, outcome string, attempt string")
+    versions = {t: sorted({e.tables[t] for e in entries if t in e.tables}) for t in catalog.BY_NAME}
+    attempt = F.element_at(F.split(F.input_file_name(), "/"), -3)
+    counts = [spark.read.schema(catalog.spec(t).schema).parquet(*p).select(F.lit(t).alias("table_name"), attempt.alias("attempt")) for t, p in versions.items() if p]
+    if not counts:
+        return states.select("snap_id", "table_name", "outcome", F.lit(0).cast("bigint").alias("rows"))
+    counted = reduce(DataFrame.unionAll, counts).groupBy("table_name", "attempt").agg(F.count(F.lit(1)).alias("rows"))
+    return states.join(counted, ["table_name", "attempt"], "left").select("snap_id", "table_name", "outcome", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 def store_before_each(spark: SparkSession, root: str) -> dict[int, st.Store]:
     """The store as the replay held it just before each handled delivery."""
     entries = st.log_entries(spark, root)
@@ -308,7 +317,7 @@ def staged_folders(spark: SparkSession, feed_dir: str, root: str, only_run: bool
         def stage(e):
             return e.snap_id, stage_delivery(feed, plan, e.snap_id, befores[e.snap_id], root)[1]
 
-        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+        with ThreadPoolExecutor(max_workers=min(4, len(missing))) as pool:
             for k, folder in pool.map(stage, missing):
                 _STAGED_CACHE[(root, k)] = folder
     out = []

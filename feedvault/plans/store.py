@@ -39,9 +39,10 @@ class Store:
     paths: dict[str, str]
 
     def table(self, name: str) -> DataFrame:
+        """A stored table; empty while no delivery has filled it."""
         s = catalog.spec(name)
         if name not in self.paths:
-            raise KeyError(f"table {name} is not stored")
+            return empty_table(self.spark, name)
         return self.spark.read.schema(s.schema).parquet(self.paths[name])
 
     def tables(self) -> list[str]:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedvault import catalog
 from feedvault.catalog import TableSpec
@@ -44,6 +45,7 @@ class Feed:
 
     spark: SparkSession
     path: str
+    full: bool = False  # also the files listed in further_files, landed in shared tables
     _tables: dict[str, DataFrame | None] = field(default_factory=dict)
     _manifest: list | None = None
 
@@ -51,12 +53,22 @@ class Feed:
         """A landed table read with its declared all-string schema; None if it was never landed."""
         if name not in self._tables:
             if name == "feed_files":
-                schema = catalog.FEED_FILES_SCHEMA
+                df = _read(self.spark, f"{self.path}/{name}.parquet", catalog.FEED_FILES_SCHEMA)
+                further = _read(self.spark, f"{self.path}/further_files.parquet", catalog.FEED_FILES_SCHEMA) if self.full else None
+                self._tables[name] = df.unionByName(further) if df is not None and further is not None else df
             else:
-                schema = catalog.landed_schema(catalog.BY_LANDED[name])
-            self._tables[name] = _read(self.spark, f"{self.path}/{name}.parquet", schema)
+                self._tables[name] = self._landed_file(catalog.BY_LANDED[name])
         return self._tables[name]
 
+    def _landed_file(self, s: TableSpec) -> DataFrame | None:
+        schema = catalog.landed_schema(s)
+        shared = catalog.SHARED_LANDED.get(s.file_name)
+        own = _read(self.spark, f"{self.path}/{s.landed}.parquet", schema)
+        if own is not None or shared is None or not self.full:
+            return own
+        df = _read(self.spark, f"{self.path}/{shared}.parquet", T.StructType(schema.fields + [T.StructField("file_name", T.StringType())]))
+        return None if df is None else df.where(F.col("file_name") == s.file_name).drop("file_name")
+
     def rows(self, s: TableSpec, snap_id: int | None = None) -> DataFrame | None:
         df = self.landed(s.landed)
         if df is not None and snap_id is not None:
@@ -95,8 +107,8 @@ def restricted(feed: Feed, snaps: list[int]) -> Feed:
     for name in ("feed_files", *catalog.BY_LANDED):
         df = feed.landed(name)
         tables[name] = None if df is None else df.where(keep)
-    return Feed(feed.spark, feed.path, tables)
+    return Feed(feed.spark, feed.path, feed.full, tables)
 
 
-def read_feed(spark: SparkSession, path: str) -> Feed:
-    return Feed(spark, path.rstrip("/"))
+def read_feed(spark: SparkSession, path: str, full: bool = False) -> Feed:
+    return Feed(spark, path.rstrip("/"), full)

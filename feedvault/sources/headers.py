@@ -114,8 +114,10 @@ def conform_schema(feed_files: DataFrame) -> DataFrame:
     )
     per_file = bound.groupBy("snap_id", "file_name").agg(F.collect_set("name").alias("names"))
     exp = _expected(spark, stored_names=True)
-    j = per_file.join(F.broadcast(exp), "file_name", "left").withColumn(
-        "expected", F.coalesce("expected", F.array().cast("array<string>"))
+    delivered = feed_files.where("http_status = 200 and header <> ''").select("snap_id", "file_name").distinct()
+    none = F.array().cast("array<string>")  # a header may hold no name at all
+    j = delivered.join(per_file, ["snap_id", "file_name"], "left").join(F.broadcast(exp), "file_name", "left").withColumns(
+        {"names": F.coalesce("names", none), "expected": F.coalesce("expected", none)}
     )
     unknown = _sorted_distinct(F.array_except("names", "expected"))
     absent = _sorted_distinct(F.array_except("expected", "names"))
