@@ -25,13 +25,13 @@ _MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation, but for the apostrophe
 _PLAIN = re.compile(rf" ?[{_LETTERS}]+[{_MARKS}]*(?:\n[{_LETTERS}]+[{_MARKS}]*)*")
 _PARTS = re.compile(rf" ?[{_LETTERS}]+|[{_MARKS}]+|\n")
 _ODD_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 12_000_000
 
 
 class WordTokenizer:
     """Encodes texts exactly as the tokenizer file does; ``remember`` bounds the words kept."""
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(path, encoding="utf-8") as f:
