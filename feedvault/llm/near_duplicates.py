@@ -44,18 +44,19 @@ def _sets(words: int):
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) with ``linked``, whether their full shingle sets are alike enough, and
-    ``own``, the first shingles of b that a lacks: as many as b may hold without a partner, and one
-    more."""
+    """The pairs (a, b) by their full shingle sets: ``linked``, whether they are alike enough;
+    ``common``, ``n_a`` and ``n_b``, the sizes; and ``own``, the first shingles of b that a lacks: as
+    many as b may hold without a partner, and one more."""
     pairs = written(pairs, "pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
     sets = written(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "doc bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
+    common = F.size(F.array_intersect("x", "y"))
     spare = F.floor(F.size("y") * (100 - percent) / 100).cast("int") + 1
     return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (100 * both >= percent * (F.size("x") + F.size("y") - both)).alias("linked"), F.slice(F.array_except("y", "x"), F.lit(1), spare).alias("own"))
+        "a", "b", (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("linked"), common.alias("common"),
+        F.size("x").alias("n_a"), F.size("y").alias("n_b"), F.slice(F.array_except("y", "x"), F.lit(1), spare).alias("own"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,11 +65,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col:
 
     Two documents are linked when 100 times the shingles they share is at least ``percent`` times
     those that either has.  Equal sets count as one node from the start.  In each bucket of equal
-    bands, every node is compared with the bucket's smallest set p.  A node x that isn't linked to p
-    can only be linked to another y, which is no smaller than p, if x and y share a shingle that p
-    lacks: else they share no more than x and p do.  So x is compared only with nodes that have such
-    a shingle in common.  Thousands of copies in a bucket thus cost thousands of comparisons, a
-    passage that many documents share costs none, and no link within a bucket is missed.
+    bands, every node is compared with one in the middle: p, which shares most buckets with others.
+    Let x not be linked to p.  If x and another node y share no shingle that p lacks, they share at
+    most what x and p do, which is enough for a link only where y is a good deal smaller than p.  So
+    x is compared with the nodes that have such a shingle in common, and with those small ones.
+    Thousands of copies in a bucket thus cost thousands of comparisons, a passage that p shares with
+    many documents costs none, and no link within a bucket is missed.
 
     A null or empty text has no shingles and no links; rows with a null id are returned as kept,
     with component_id null; rows that repeat an id share its group; other columns are ignored.
@@ -76,16 +78,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col:
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = written(texts.mapInArrow(_signatures(words), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"), "signatures")
     nodes = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.min("n_shingles").alias("n"))
-    rows = nodes.select(F.struct("n", "node").alias("node"), F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("band", "least")
-    stars = rows.join(shared, "band").where("node <> least").select(F.col("least.node").alias("a"), F.col("node.node").alias("b")).distinct()
+        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
+    rows = nodes.select("node", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = written(rows.join(shared, "band"), "buckets")
+    ranked = buckets.join(buckets.groupBy("node").agg(F.sum("size").alias("rank")), "node")
+    middle = ranked.groupBy("band").agg(F.max_by("node", F.struct("rank", -F.col("node"))).alias("a"))
+    stars = buckets.join(middle, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
 
     first = written(_compared(stars, texts, words, percent), "compared")
     held = first.select("a", "linked", F.col("b").alias("y"), F.explode("own").alias("shingle"))
     far = held.where("not linked").select("a", F.col("y").alias("x"), "shingle")
-    meet = far.join(held, ["a", "shingle"]).where("linked or x < y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    second = _compared(meet.distinct(), texts, words, percent)
+    meet = far.join(held, ["a", "shingle"]).where("linked or x < y").select("x", "y")
+    # the greatest size at which a node can be linked to x by what x and p share alone
+    reach = first.where("not linked").select("a", F.col("b").alias("x"), (F.col("common") * (100 + percent) / percent - F.col("n_b")).alias("reach")).where("reach > 0")
+    small = first.where("n_b < n_a and common >= 0.01 * n_b * {0}".format(percent)).select("a", F.col("b").alias("y"), "n_b")
+    close = reach.join(small, "a").where("n_b <= reach and x <> y").select("x", "y")
+    again = meet.union(close).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    second = _compared(again, texts, words, percent)
     found = groups(first.where("linked").select("a", "b").union(second.where("linked").select("a", "b")))
 
     named = nodes.join(found, "node", "left").select("set_key", F.coalesce("root", "node").alias("component"))
