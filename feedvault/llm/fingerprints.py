@@ -7,8 +7,9 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST, NORMAL, MOST = 32, 128, 512  # bytes of a chunk
@@ -63,12 +64,15 @@ def fingerprints(docs: DataFrame, text_cols: list[str], id_col: str = "doc_id")
     return rows.mapInArrow(_fingerprints, f"`{id_col}` {kind}, " + ", ".join(f"`{c}` string" for c in text_cols))
 
 
-def containment(of: str, within: str) -> Column:
+def _lengths(fingerprint: str) -> dict[str, int]:
+    return {digest: int(n) for digest, n in (part.split(":") for part in fingerprint.split())}
+
+
+@F.pandas_udf("double")
+def containment(of: pd.Series, within: pd.Series) -> pd.Series:
     """The share of one fingerprint's length whose chunks the other has too, from 0 to 1; an empty
     one is wholly contained only in another empty one."""
-    parts = lambda c: F.filter(F.split(c, " "), lambda p: p != "")
-    length = lambda ps: F.aggregate(ps, F.lit(0).cast("bigint"), lambda n, p: n + F.substring_index(p, ":", -1).cast("bigint"))
-    other = F.transform(parts(within), lambda p: F.substring_index(p, ":", 1))
-    known = F.array_intersect(F.transform(parts(of), lambda p: F.substring_index(p, ":", 1)), other)
-    shared = F.filter(parts(of), lambda p: F.array_contains(known, F.substring_index(p, ":", 1)))
-    return F.when(F.col(of) == "", (F.col(within) == "").cast("double")).otherwise(length(shared) / length(parts(of)))
+    shares = []
+    for a, b in zip(map(_lengths, of), map(_lengths, within)):
+        shares.append(sum(n for digest, n in a.items() if digest in b) / sum(a.values()) if a else float(not b))
+    return pd.Series(shares, dtype="float64")
