@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 LEAST, NORMAL, MOST = 32, 128, 512  # bytes of a chunk
 _GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, 256, np.uint64).astype(np.uint32)
@@ -68,7 +69,7 @@ def _lengths(fingerprint: str) -> dict[str, int]:
     return {digest: int(n) for digest, n in (part.split(":") for part in fingerprint.split())}
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def containment(of: pd.Series, within: pd.Series) -> pd.Series:
     """The share of one fingerprint's length whose chunks the other has too, from 0 to 1; an empty
     one is wholly contained only in another empty one."""
