@@ -56,16 +56,11 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], per_text: int = 4, epochs: int = 4, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
-    """Fit a network with Adam on up to ``per_text`` windows of each text, spread over all of it."""
+def train(x: np.ndarray, labels: list[str], epochs: int = 4, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+    """Fit a network with Adam on labelled windows."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    rows, y = [], []
-    for text, label in zip(texts, labels):
-        own = windows(text)
-        rows.append(own[np.unique(np.linspace(0, len(own) - 1, per_text).astype(int))] if len(own) else own)
-        y += [languages.index(label)] * len(rows[-1])
-    x, y = np.concatenate(rows), np.array(y)
+    y = np.array([languages.index(label) for label in labels])
     net = ByteNetwork(
         languages, [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
         rng.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32), np.zeros(len(languages), np.float32))
@@ -95,19 +90,37 @@ def train(texts: list[str], labels: list[str], per_text: int = 4, epochs: int =
     return net
 
 
-def labelled_sample(docs: DataFrame, usable: Column, most: int = 400, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, text) of at most ``most`` usable labelled rows a language, chosen by hash of the id."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang")).where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+def _spread_windows(per_text: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            langs, rows = [], []
+            for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
+                own = windows(text.as_py())
+                some = own[np.unique(np.linspace(0, len(own) - 1, per_text).astype(int))] if len(own) else own
+                langs += [lang] * len(some)
+                rows += [row.tobytes() for row in some]
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(rows, pa.binary())], ["lang", "bytes"])
+
+    return cut
+
+
+def labelled_windows(docs: DataFrame, usable: Column, most: int, per_text: int, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(lang, bytes): up to ``per_text`` windows, spread over the whole text, of each of at most
+    ``most`` usable labelled rows a language, chosen by hash of the id."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where(
+        usable & F.col("lang").isNotNull() & (F.length("text") > 0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = written(rows.withColumn("place", place).where(F.col("place") <= most).select("id", "lang").distinct(), "labelled")
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(chosen, "id").select("lang", "text")
+    chosen = written(rows.select("id", "lang").withColumn("place", place).where(F.col("place") <= most).select("id", "lang").distinct(), "labelled")
+    return rows.join(chosen, ["id", "lang"]).select("lang", "text").mapInArrow(_spread_windows(per_text), "lang string, bytes binary")
 
 
-def fit_languages(docs: DataFrame, usable: Column | None = None, most: int = 400, **columns: str) -> ByteNetwork | None:
+def fit_languages(docs: DataFrame, usable: Column | None = None, most: int = 400, per_text: int = 4, **columns: str) -> ByteNetwork | None:
     """A network for the languages of ``docs``, from a bounded sample of its labelled rows; None
-    where no row has a label and text."""
-    rows = sorted((r.lang, r.text) for r in labelled_sample(docs, F.lit(True) if usable is None else usable, most, **columns).collect() if r.text)
-    return train([t for _, t in rows], [lang for lang, _ in rows]) if rows else None
+    where no row has a label and text.  The sample holds at most ``most * per_text`` windows of
+    ``WINDOW`` bytes a language, however long the texts are."""
+    found = labelled_windows(docs, F.lit(True) if usable is None else usable, most, per_text, **columns).collect()
+    rows = sorted((r.lang, bytes(r.bytes)) for r in found)
+    return train(np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(-1, WINDOW), [lang for lang, _ in rows]) if rows else None
 
 
 def _predictor(net: ByteNetwork | None):
