@@ -45,18 +45,33 @@ def _sets(words: int):
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) by their full shingle sets: ``linked``, whether they are alike enough;
-    ``common``, ``n_a`` and ``n_b``, the sizes; and ``own``, the first shingles of b that a lacks: as
-    many as b may hold without a partner, and one more."""
+    ``common``, ``n_a`` and ``n_b``, the sizes; and ``own``, the shingles of b that a lacks."""
     pairs = written(pairs, "pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
     sets = written(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "doc bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    spare = F.floor(F.size("y") * (100 - percent) / 100).cast("int") + 1
     return pairs.join(left, "a").join(right, "b").select(
         "a", "b", (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("linked"), common.alias("common"),
-        F.size("x").alias("n_a"), F.size("y").alias("n_b"), F.slice(F.array_except("y", "x"), F.lit(1), spare).alias("own"))
+        F.size("x").alias("n_a"), F.size("y").alias("n_b"), F.array_except("y", "x").alias("own"))
+
+
+def _rarest_own(compared: DataFrame, percent: int) -> DataFrame:
+    """(a, y, n_y, linked, shingle, short): of the shingles that y has and a lacks, the rarest among
+    all compared with a: as many as y can lack in a linked text, and one more.
+
+    So if two linked texts must share such shingles, the lists share one.  It is even among the
+    ``short`` ones of the smaller text, which can lack less in a larger one.  Shingles that no other
+    text has come first, meet nothing, and are left out."""
+    own = compared.select("a", F.col("b").alias("y"), F.col("n_b").alias("n_y"), "linked", F.explode("own").alias("shingle"), (F.col("n_b") - F.col("common")).alias("n_own"))
+    seen = own.groupBy("a", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    kept = own.join(seen, ["a", "shingle"]).groupBy("a", "y", "n_y", "linked", "n_own").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("own"))
+    placed = kept.select("a", "y", "n_y", "linked", (F.col("n_own") - F.size("own")).alias("alone"), F.posexplode("own").alias("k", "at"))
+    place = F.col("alone") + F.col("k")
+    lacking = (100 - percent) * F.col("n_y")
+    return placed.where(place <= F.floor(lacking / 100)).select(
+        "a", "y", "n_y", "linked", "at.shingle", (place <= F.floor(lacking / (100 + percent))).alias("short"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -68,9 +83,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col:
     bands, every node is compared with one in the middle: p, which shares most buckets with others.
     Let x not be linked to p.  If x and another node y share no shingle that p lacks, they share at
     most what x and p do, which is enough for a link only where y is a good deal smaller than p.  So
-    x is compared with the nodes that have such a shingle in common, and with those small ones.
-    Thousands of copies in a bucket thus cost thousands of comparisons, a passage that p shares with
-    many documents costs none, and no link within a bucket is missed.
+    x is compared with those small nodes, and with the nodes that have one of its rarest such
+    shingles.  Thousands of copies in a bucket thus cost thousands of comparisons, a passage that p
+    shares with many documents costs none, one that p lacks costs few, and no link within a bucket
+    is missed.
 
     A null or empty text has no shingles and no links; rows with a null id are returned as kept,
     with component_id null; rows that repeat an id share its group; other columns are ignored.
@@ -87,9 +103,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, id_col:
     stars = buckets.join(middle, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
 
     first = written(_compared(stars, texts, words, percent), "compared")
-    held = first.select("a", "linked", F.col("b").alias("y"), F.explode("own").alias("shingle"))
-    far = held.where("not linked").select("a", F.col("y").alias("x"), "shingle")
-    meet = far.join(held, ["a", "shingle"]).where("linked or x < y").select("x", "y")
+    held = written(_rarest_own(first, percent), "own")
+    larger = held.select("a", "shingle", F.col("y").alias("x"), F.col("n_y").alias("n_x"), F.col("linked").alias("near"))
+    meet = larger.join(held.where("short"), ["a", "shingle"]).where("(n_y, y) < (n_x, x) and not (near and linked)").select("x", "y")
     # the greatest size at which a node can be linked to x by what x and p share alone
     reach = first.where("not linked").select("a", F.col("b").alias("x"), (F.col("common") * (100 + percent) / percent - F.col("n_b")).alias("reach")).where("reach > 0")
     small = first.where("n_b < n_a and common >= 0.01 * n_b * {0}".format(percent)).select("a", F.col("b").alias("y"), "n_b")
