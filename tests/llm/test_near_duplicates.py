@@ -28,6 +28,16 @@ def smallest_reachable(nodes, links):
     return label
 
 
+def assert_groups_of_all_pairs(spark, texts):
+    rows = [(k + 10, t, "x") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    sets = {i: shingles(t) for i, t, _ in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    label = smallest_reachable(sets, links)
+    assert got == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdef") for _ in range(4))
@@ -40,13 +50,20 @@ def test_groups_equal_those_of_all_pairs(spark):
         texts.append(" ".join(copy))
     passage = " ".join(word() for _ in range(60))
     texts += [passage + " " + " ".join(word() for _ in range(60)) for _ in range(60)]
-    rows = [(k + 10, t, "x") for k, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
-    sets = {i: shingles(t) for i, t, _ in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    label = smallest_reachable(sets, links)
-    assert got == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
+    assert_groups_of_all_pairs(spark, texts)
+
+
+def test_groups_within_a_bucket_that_its_central_text_is_not_part_of(spark):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choice("abcdef") for _ in range(5)) for _ in range(n)]
+    common, texts = words(200), []
+    for _ in range(12):  # versions with a passage of their own, each in copies of several lengths
+        version = common + words(rng.choice([30, 50]))
+        for _ in range(10):
+            copy = version[: len(version) - rng.randint(0, 25)]
+            copy[rng.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+    assert_groups_of_all_pairs(spark, rng.sample(texts, len(texts)))
 
 
 def test_no_rows_and_null_ids(spark):
