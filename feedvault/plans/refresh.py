@@ -119,18 +119,19 @@ def gate(version: datetime | None, stored_max: datetime | None) -> str:
 
 
 def version_gate(feed: Feed) -> DataFrame:
-    """Plan the decisions of a refresh that stores every delivery it runs."""
-    plan = make_plan(feed)
+    """Plan the decisions of a refresh that stores every delivery it runs, from the markers and
+    the manifest alone."""
+    markers = {r.snap_id: r for r in marker_summary(feed).collect()}
     rows, stored_max = [], None
-    for k in plan.deliveries:
-        v = plan.version.get(k)
-        if not plan.has_marker(k):
+    for k in sorted({r.snap_id for r in feed.manifest()} | set(markers)):
+        marker = markers.get(k)
+        if marker is None:
             rows.append((k, None, stored_max, "error"))
             continue
-        d = gate(v, stored_max)
-        rows.append((k, v, stored_max, d))
-        if d == "run" and plan.newest.get(k) is not None:
-            stored_max = max(stored_max, plan.newest[k]) if stored_max else plan.newest[k]
+        d = gate(marker.version, stored_max)
+        rows.append((k, marker.version, stored_max, d))
+        if d == "run" and marker.newest is not None:
+            stored_max = max(stored_max, marker.newest) if stored_max else marker.newest
     return feed.spark.createDataFrame(
         rows, "snap_id bigint, version timestamp_ntz, stored_max timestamp_ntz, decision string"
     )
