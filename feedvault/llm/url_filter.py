@@ -37,58 +37,64 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host").agg(F.sort_array(F.collect_set(F.struct(F.length(rule).alias("length"), "verdict", "path", rule.alias("rule"))), asc=False).alias("rules"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, steps: int = 8, damping: float = 0.85) -> DataFrame:
-    """(host, trust, distrust) by personalised PageRank over ``edges`` (source, target, links).
+def propagate(edges: DataFrame, seeds: DataFrame, steps: int = 8, damping: float = 0.5) -> DataFrame:
+    """(host, trust, distrust), both from 0 to 1, over ``edges`` (source, target, links).
 
     Trust starts at ``seeds.trusted`` and flows along links: a trusted host vouches for what it
     links to.  Distrust starts at ``seeds.blocked`` and flows against them: who links to a blocked
-    host is suspect.  Both start with a total of 1.
+    host is suspect.  Each host takes the mean of its neighbours, weighted by links, so neither
+    depends on how many other hosts there are.  The neighbours count for ``damping`` where the host
+    has a seed of its own, for all where it has none, and for nothing where there are none.
     """
-    totals = seeds.agg(F.greatest(F.sum("trusted"), F.lit(1)).alias("t"), F.greatest(F.sum("blocked"), F.lit(1)).alias("b"))
-    start = written(seeds.join(F.broadcast(totals)).select("host", (F.col("trusted") / F.col("t")).alias("t0"), (F.col("blocked") / F.col("b")).alias("b0")), "seeds")  # totals: one row
-    out = edges.groupBy("source").agg(F.sum("links").alias("out"))
-    into = edges.groupBy("target").agg(F.sum("links").alias("into"))
-    forward = edges.join(out, "source").select("source", "target", (F.col("links") / F.col("out")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
-    back = edges.join(into, "target").select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(0.0).alias("trust_share"), (F.col("links") / F.col("into")).alias("distrust_share"))
+    into = edges.groupBy(F.col("target").alias("host")).agg(F.sum("links").alias("into"))
+    out = edges.groupBy(F.col("source").alias("host")).agg(F.sum("links").alias("out"))
+    weight = lambda total: F.when(F.col(total).isNull(), 0.0).when(F.col("trusted") + F.col("blocked") > 0, damping).otherwise(1.0)
+    start = written(seeds.join(into, "host", "left").join(out, "host", "left").select("host", "trusted", "blocked", weight("into").alias("t_weight"), weight("out").alias("b_weight")), "seeds")
+    forward = edges.join(into, edges.target == into.host).select("source", "target", (F.col("links") / F.col("into")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
+    back = edges.join(out, edges.source == out.host).select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(0.0).alias("trust_share"), (F.col("links") / F.col("out")).alias("distrust_share"))
     shares = written(forward.union(back), "shares")
-    ranks = start.select("host", F.col("t0").alias("trust"), F.col("b0").alias("distrust"))
+    flow = lambda seed, weight, got: ((1 - F.col(weight)) * F.col(seed) + F.col(weight) * got)
+    ranks = start.select("host", flow("trusted", "t_weight", F.lit(0.0)).alias("trust"), flow("blocked", "b_weight", F.lit(0.0)).alias("distrust"))
     for step in range(1, steps + 1):
         sent = ranks.join(shares, ranks.host == shares.source).groupBy("target").agg(
             F.sum(F.col("trust") * F.col("trust_share")).alias("t"), F.sum(F.col("distrust") * F.col("distrust_share")).alias("d"))
-        flow = lambda seed, got: (1 - damping) * F.col(seed) + damping * F.coalesce(F.col(got), F.lit(0.0))
-        ranks = start.join(sent, start.host == sent.target, "left").select("host", flow("t0", "t").alias("trust"), flow("b0", "d").alias("distrust"))
+        got = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+        ranks = start.join(sent, start.host == sent.target, "left").select("host", flow("trusted", "t_weight", got("t")).alias("trust"), flow("blocked", "b_weight", got("d")).alias("distrust"))
         if step % 4 == 0:
             ranks = written(ranks, "ranks")
     return ranks
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 1.0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 1.0, level: float = 0.5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per row of ``pages``: page_id, host, path, rule (null if none fits) and verdict.
 
     A rule (host, path, verdict) fits its host and all subdomains where the url's path starts with
     the rule's; the longest wins.  Other urls are blocked where their host's distrust is more than
-    ``threshold`` times its trust.  Links are the absolute ones in the html, and one each way between
-    a host and its parent domain, as these share an owner.  Hosts whose pages rules allow or block
-    are the seeds, by their number of pages.  Null urls and html count as empty, and an empty host
+    ``level`` and more than ``threshold`` times its trust.  Links are the absolute ones in the html,
+    per page of their host, and one each way between a host and its parent domain, as these share an
+    owner.  Hosts whose pages rules allow or block are the seeds, by the share of their own pages; so
+    a verdict depends on what is typical of a host, not on how many pages were seen.  Null urls and html count as empty, and an empty host
     has neither trust nor distrust, so it is allowed; repeated rows are all judged.
     """
     host, path = url_parts(F.col(url_col).cast("string"))
     linked = F.regexp_extract_all(F.coalesce(F.col(html_col).cast("string"), F.lit("")), F.lit(_LINK), F.lit(1))
     parsed = written(pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.transform(linked, _lower).alias("linked")), "urls")
-    links = parsed.select(F.col("host").alias("source"), F.explode("linked").alias("target")).groupBy("source", "target").agg(F.count("*").alias("links"))
+    pages_of = parsed.groupBy(F.col("host").alias("source")).agg(F.count("*").alias("pages"))
+    counted_links = parsed.select(F.col("host").alias("source"), F.explode("linked").alias("target")).groupBy("source", "target").agg(F.count("*").alias("links"))
+    links = counted_links.join(pages_of, "source").select("source", "target", (F.col("links") / F.col("pages")).alias("links"))
     sites = written(parsed.select("host").union(links.select("target")).distinct(), "hosts")
     parent = F.substring("host", F.instr("host", ".") + 1, F.length("host"))
     family = sites.where(parent.contains(".") & F.col("host").contains(".")).select("host", parent.alias("parent"))
-    kin = family.select(F.col("host").alias("source"), F.col("parent").alias("target")).union(family.select("parent", "host")).withColumn("links", F.lit(1).cast("bigint"))
+    kin = family.select(F.col("host").alias("source"), F.col("parent").alias("target")).union(family.select("parent", "host")).withColumn("links", F.lit(1.0))
     edges = links.union(kin).where("source <> target and source <> ''").groupBy("source", "target").agg(F.sum("links").alias("links"))
 
     fitting = written(host_rules(sites.where("host <> ''"), rules), "rules")
     rule = F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"]))
     ruled = parsed.drop("linked").join(fitting, "host", "left").withColumn("hit", F.get(rule, F.lit(0))).drop("rules")
-    counted = ruled.groupBy("host").agg(F.count_if(F.col("hit.verdict") == "allow").alias("trusted"), F.count_if(F.col("hit.verdict") == "block").alias("blocked"))
+    counted = ruled.groupBy("host").agg(*[F.avg((F.coalesce("hit.verdict", F.lit("")) == v).cast("double")).alias(name) for v, name in (("allow", "trusted"), ("block", "blocked"))])
     nodes = edges.select(F.explode(F.array("source", "target")).alias("host")).union(sites).distinct()
     seeds = nodes.join(counted, "host", "left").na.fill(0, ["trusted", "blocked"])
-    suspect = written(propagate(written(edges, "edges"), seeds).where(F.col("distrust") > threshold * F.col("trust")).where("host <> ''").select("host", F.lit("block").alias("judged")), "suspects")
+    suspect = written(propagate(written(edges, "edges"), seeds).where((F.col("distrust") > level) & (F.col("distrust") > threshold * F.col("trust"))).where("host <> ''").select("host", F.lit("block").alias("judged")), "suspects")
     return ruled.join(suspect, "host", "left").select("page_id", "host", "path", F.col("hit.rule").alias("rule"), F.coalesce("hit.verdict", "judged", F.lit("allow")).alias("verdict"))
 
 

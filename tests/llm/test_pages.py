@@ -30,3 +30,14 @@ def test_rules_first_then_the_links(spark):
     assert got == {
         1: ("www.good.org", "/a", "good.org/", "allow"), 2: ("bad.org", "/a", "bad.org/", "block"), 3: ("friend.net", "", None, "allow"),
         4: ("shady.net", "/p", None, "block"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("bad.org", "/fine/", "bad.org/fine/", "block"), 8: ("notbad.org", "/", None, "allow")}
+
+
+def test_a_verdict_does_not_depend_on_the_number_of_pages(spark):
+    rules = spark.createDataFrame([("block", "net", "/es/")], "verdict string, host string, path string")
+    link = '<a href="http://bad.net/">'
+    one = [("http://a.net/es/1", ""), *[(f"http://a.net/en/{k}", "") for k in range(4)], *[(f"http://bad.net/es/{k}", "") for k in range(4)], ("http://bad.net/en/", ""),
+           *[(f"http://fan{k}.org/", link) for k in range(9)]]
+    for times in (1, 20):
+        rows = [(k, url, html, "") for k, (url, html) in enumerate(one * times)]
+        got = {(r.host, r.path[:4], r.verdict) for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+        assert got == {("a.net", "/es/", "block"), ("a.net", "/en/", "allow"), ("bad.net", "/es/", "block"), ("bad.net", "/en/", "block"), *[(f"fan{k}.org", "/", "block") for k in range(9)]}
