@@ -5,6 +5,8 @@ SQL functions only; one pass over the pages' html, then tables with a row a host
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host").agg(F.sort_array(F.collect_set(F.struct(F.length(rule).alias("length"), "verdict", "path", rule.alias("rule"))), asc=False).alias("rules"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, steps: int = 8, damping: float = 0.5) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.5, tolerance: float = 1e-3) -> DataFrame:
     """(host, trust, distrust), both from 0 to 1, over ``edges`` (source, target, links).
 
     Trust starts at ``seeds.trusted`` and flows along links: a trusted host vouches for what it
     links to.  Distrust starts at ``seeds.blocked`` and flows against them: who links to a blocked
     host is suspect.  Each host takes the mean of its neighbours, weighted by links, so neither
     depends on how many other hosts there are.  The neighbours count for ``damping`` where the host
-    has a seed of its own, for all where it has none, and for nothing where there are none.
+    has a seed of its own, for all where it has none, and for nothing where there are none.  The ranks only ever grow; the steps end when four of them
+    together add less than ``tolerance`` to the total over all hosts.
     """
     into = edges.groupBy(F.col("target").alias("host")).agg(F.sum("links").alias("into"))
     out = edges.groupBy(F.col("source").alias("host")).agg(F.sum("links").alias("out"))
@@ -55,14 +58,17 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = 8, damping: float
     shares = written(forward.union(back), "shares")
     flow = lambda seed, weight, got: ((1 - F.col(weight)) * F.col(seed) + F.col(weight) * got)
     ranks = start.select("host", flow("trusted", "t_weight", F.lit(0.0)).alias("trust"), flow("blocked", "b_weight", F.lit(0.0)).alias("distrust"))
-    for step in range(1, steps + 1):
+    total = 0.0
+    for step in count(1):
         sent = ranks.join(shares, ranks.host == shares.source).groupBy("target").agg(
             F.sum(F.col("trust") * F.col("trust_share")).alias("t"), F.sum(F.col("distrust") * F.col("distrust_share")).alias("d"))
         got = lambda c: F.coalesce(F.col(c), F.lit(0.0))
         ranks = start.join(sent, start.host == sent.target, "left").select("host", flow("trusted", "t_weight", got("t")).alias("trust"), flow("blocked", "b_weight", got("d")).alias("distrust"))
         if step % 4 == 0:
             ranks = written(ranks, "ranks")
-    return ranks
+            before, total = total, ranks.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
+            if total - before < tolerance:
+                return ranks
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 1.0, level: float = 0.5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -41,3 +41,10 @@ def test_a_verdict_does_not_depend_on_the_number_of_pages(spark):
         rows = [(k, url, html, "") for k, (url, html) in enumerate(one * times)]
         got = {(r.host, r.path[:4], r.verdict) for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
         assert got == {("a.net", "/es/", "block"), ("a.net", "/en/", "allow"), ("bad.net", "/es/", "block"), ("bad.net", "/en/", "block"), *[(f"fan{k}.org", "/", "block") for k in range(9)]}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rules = spark.createDataFrame([("block", "h0.org", "/")], "verdict string, host string, path string")
+    rows = [(k, f"http://h{k}.org/", f'<a href="http://h{k - 1}.org/">' if k else "", "") for k in range(15)] + [(15, "http://other.org/", "", "")]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+    assert got == {k: "block" if k < 15 else "allow" for k in range(16)}
