@@ -25,9 +25,13 @@ MOST_LEAKED = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; rejected are texts without letters and those
-    where no language has a probability of ``LEAST_SCORE``."""
+    where no language has a probability of ``LEAST_SCORE``.  Where no document has a label to learn
+    from, all texts with a letter are kept."""
+    net = fit_languages(docs)
+    if net is None:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify_languages(rows, fit_languages(docs), id_col="row")
+    found = identify_languages(rows, net, id_col="row")
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import known_language
 from feedvault.llm.contamination import find_contamination
 from feedvault.llm.fingerprints import containment, fingerprints
 from feedvault.llm.language import fit_languages, identify_languages
@@ -86,6 +87,11 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert fit_languages(docs.limit(0)) is None
 
 
+def test_texts_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "Ωμέγα", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_fingerprints_survive_an_insertion(spark):
     rng = random.Random(5)
     text = "".join(rng.choice("abcdefgh ") for _ in range(20_000))
