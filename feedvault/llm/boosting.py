@@ -65,9 +65,8 @@ def fit(features: np.ndarray, good: np.ndarray, bad: np.ndarray, precision: floa
     threshold = float("inf")
     for s in np.unique(score)[::-1]:
         chosen = score >= s
-        if good[chosen].sum() < precision * (good[chosen].sum() + bad[chosen].sum() + 1):
-            break
-        threshold = float(s) - 1e-9
+        if good[chosen].sum() >= precision * (good[chosen].sum() + bad[chosen].sum() + 1):
+            threshold = float(s) - 1e-9
     return Model(start, tuple(trees), threshold)
 
 

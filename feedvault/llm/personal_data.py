@@ -2,8 +2,8 @@ r"""Find and redact personal data with SQL functions only.
 
 Two kinds of generator propose spans.  Strict patterns with a check (digits, octets, Luhn) give the
 spans that always stay.  Looser ones propose local phone numbers and written-out mail addresses;
-boosted trees decide on those by format and context.  They learn what real spans look like from the
-strict patterns' own matches: those that pass their check against those that fail it.
+boosted trees decide on those by kind, format and context.  They learn what real spans look like from
+the strict patterns' own matches: those that pass their check against those that fail it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedvault.llm import boosting
@@ -35,6 +35,8 @@ LOOSE = {
 # What a text must hold for a pattern to be tried.
 _NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){5}", "phone": r"\+[0-9]"}
 _CUES = r"(?i)(?:phone|tel|call|mobil|card|carte|karte|visa|mail|contact|kontakt|address|adress|server|host)[^\n]{0,12}$"
+# Digits count up to 9 and marks are only there or not: a local number has fewer of both than the
+# same number with its country code, from which the trees learn.
 _FEATURES = ("digits", "marks", "distinct", "glued_before", "glued_after", "cue")
 _SPAN = "struct<start:bigint,end:bigint,kind:string,strict:boolean,good:boolean," + ",".join(f"{f}:int" for f in _FEATURES) + ">"
 
@@ -79,8 +81,8 @@ def _candidates(text: Column, kind: str, strict: bool) -> Column:
         return F.struct(
             start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), F.lit(kind).alias("kind"), F.lit(strict).alias("strict"),
             (_good(kind, value) if strict else F.lit(False)).alias("good"),
-            F.least(F.length(digits), F.lit(20)).alias("digits"),
-            F.least(F.length(F.regexp_replace(value, r"[\p{L}0-9]", "")), F.lit(6)).alias("marks"),
+            F.least(F.length(digits), F.lit(9)).alias("digits"),
+            value.rlike(r"[^\p{L}0-9]").cast("int").alias("marks"),
             F.least(F.size(F.array_distinct(F.split(digits, ""))), F.lit(6)).alias("distinct"),
             F.substring(text, start, F.lit(1)).rlike(word).cast("int").alias("glued_before"),
             F.substring(text, end + 1, F.lit(1)).rlike(word).cast("int").alias("glued_after"),
@@ -96,17 +98,33 @@ def _candidates(text: Column, kind: str, strict: bool) -> Column:
     return F.when(hit, found.cast(f"array<{_SPAN}>")).otherwise(none)
 
 
+def _order(span: Column) -> Column:
+    return F.create_map(*[F.lit(x) for k, kind in enumerate(KINDS) for x in (kind, k)])[span["kind"]]
+
+
 def _features(span: Column) -> list[Column]:
-    return [span[f] for f in _FEATURES]
+    return [_order(span), *[span[f] for f in _FEATURES]]
+
+
+def _examples(scanned: DataFrame) -> DataFrame:
+    """The strict matches, as column ``c``.  One that fails its check is no example where it overlaps a
+    good or a looser match: a local phone number fails as a card, which says nothing against it."""
+    spans = scanned.select(F.monotonically_increasing_id().alias("text"), F.explode("candidates").alias("c"))
+    real = F.col("c.good") | ~F.col("c.strict")
+    in_text = Window.partitionBy("text")
+    reached = F.max(F.when(real, F.col("c.end"))).over(in_text.orderBy("c.start"))
+    following = F.min(F.when(real, F.col("c.start"))).over(in_text.orderBy(F.desc("c.start")))
+    apart = (F.coalesce("reached", F.lit(0)) <= F.col("c.start")) & (F.col("following").isNull() | (F.col("following") >= F.col("c.end")))
+    return spans.select("c", reached.alias("reached"), following.alias("following")).where(F.col("c.strict") & (F.col("c.good") | apart)).select("c")
 
 
 def _fitted(scanned: DataFrame, precision: float) -> boosting.Model:
-    """The trees, from the strict matches of all texts counted by features: at most 21 x 7 x 7 x 8
+    """The trees, from the strict matches of all texts counted by features: at most 4 x 10 x 2 x 7 x 8
     combinations reach the driver."""
-    spans = scanned.select(F.explode("candidates").alias("c")).where("c.strict and c.kind <> 'email'")
-    counted = spans.groupBy(*[F.col(f"c.{f}").alias(f) for f in _FEATURES]).agg(F.count_if("c.good").alias("good"), F.count_if(~F.col("c.good")).alias("bad"))
+    features = [f.alias(name) for f, name in zip(_features(F.col("c")), ("kind", *_FEATURES))]
+    counted = _examples(scanned).groupBy(*features).agg(F.count_if("c.good").alias("good"), F.count_if(~F.col("c.good")).alias("bad"))
     rows = sorted(tuple(r) for r in counted.collect())
-    table = np.array(rows, np.int64).reshape(-1, len(_FEATURES) + 2)
+    table = np.array(rows, np.int64).reshape(-1, len(_FEATURES) + 3)
     return boosting.fit(table[:, :-2], table[:, -2].astype(float), table[:, -1].astype(float), precision)
 
 
@@ -124,8 +142,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.99, keep: str | Non
     scanned = written(docs.select(row.alias("row"), F.concat(*[_candidates(text, k, s) for k, s in generators]).alias("candidates")), "personal")
     model = _fitted(scanned, precision)
     chosen = F.filter("candidates", lambda c: c["good"] | ~c["strict"] & boosting.selected(model, _features(c)))
-    order = F.create_map(*[F.lit(x) for k, kind in enumerate(KINDS) for x in (kind, k)])
-    sortable = F.transform(chosen, lambda c: F.struct(order[c["kind"]].alias("order"), c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind"), c["strict"].alias("strict")))
+    sortable = F.transform(chosen, lambda c: F.struct(_order(c).alias("order"), c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind"), c["strict"].alias("strict")))
     return scanned.select("row", F.array_sort(sortable).alias("spans"))
 
 

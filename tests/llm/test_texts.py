@@ -71,6 +71,19 @@ def test_strict_spans_equal_plain_patterns(spark):
         assert [(s.kind, s.start, s.end) for s in r.spans if s.strict] == want
 
 
+def test_local_numbers_and_written_out_addresses_are_found(spark):
+    rng = random.Random(6)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    # All numbers and addresses are made up for the test.
+    texts = [f"order {digits(10)} of {digits(4)}, {digits(2)}-{digits(2)}-{digits(2)}, by +1 ({digits(3)}) {digits(3)}-{digits(4)} or joe{k}@mail.example" for k in range(300)]
+    local = ["reach me on 743-555-3824 today", "reach me on 743 555 3824 today"] * 100
+    docs = [(k, t, "x") for k, t in enumerate(texts + local + ["ask jane.doe (at) mail (dot) example today"] * 50)]
+    got = {r.row.text: [(s.kind, r.row.text[s.start : s.end]) for s in r.spans] for r in find_personal_data(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got[local[0]] == [("phone", "743-555-3824")] and got[local[1]] == [("phone", "743 555 3824")]
+    assert got[docs[-1][1]] == [("email", "jane.doe (at) mail (dot) example")]
+    assert all([kind for kind, _ in got[t]] == ["email", "phone"] for t in texts)
+
+
 def test_redaction_keeps_the_other_columns(spark):
     docs = spark.createDataFrame([(1, "x a@1.2.3.4 y +1 (743) 555-3824.", "k"), (2, None, "k")], DOCS)  # made up
     assert sorted(map(tuple, redact(docs).collect())) == [(1, "x <email> y <phone>.", "k"), (2, None, "k")]
