@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-LEAST, NORMAL, MOST = 32, 128, 512  # bytes of a chunk
+LEAST, NORMAL, MOST = 4, 16, 64  # bytes of a chunk: short texts, too, have several
 _GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, 256, np.uint64).astype(np.uint32)
 # Normalised chunking: a cut is four times rarer than usual before the normal length, and four times
 # more likely after it, so lengths stay close to normal.
-_RARE, _OFTEN = np.uint32(0xFF800000), np.uint32(0xF8000000)
+_RARE, _OFTEN = np.uint32(0xFC000000), np.uint32(0xC0000000)
 
 
 def chunks(raw: bytes) -> list[bytes]:
-    """Split where a rolling gear hash of the last 32 bytes hits a mask; so an edit moves only the
+    """Split where a rolling gear hash of the last 8 bytes hits a mask; so an edit moves only the
     boundaries near it."""
     hashes = _GEAR[np.frombuffer(raw, np.uint8)]
-    for reach in (1, 2, 4, 8, 16):  # hash of the last 2, 4, ... 32 bytes, newest unshifted
+    for reach in (1, 2, 4):  # hash of the last 2, 4, 8 bytes, newest unshifted
         hashes[reach:] = hashes[reach:] + (hashes[:-reach] << np.uint32(reach))
     often = np.flatnonzero(hashes & _OFTEN == 0) + 1
     rare = often[hashes[often - 1] & _RARE == 0].tolist()
@@ -53,7 +53,7 @@ def fingerprint(text: str | None) -> str:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
+    for b in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):  # fingerprints are about as long as the texts
         made = [pa.array([fingerprint(t.as_py()) for t in b.column(k)], pa.string()) for k in range(1, b.num_columns)]
         yield pa.RecordBatch.from_arrays([b.column(0), *made], b.schema.names)
 

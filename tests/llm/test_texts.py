@@ -112,3 +112,12 @@ def test_fingerprints_survive_an_insertion(spark):
     made = fingerprints(spark.createDataFrame(rows, "doc_id long, a string, b string"), ["a", "b"])
     near = {r.doc_id: r.near for r in made.select("doc_id", containment("a", "b").alias("near")).collect()}
     assert near[1] == near[4] == 1 and 0.95 < near[2] < 1 and near[3] < 0.05 and near[5] == 0
+
+
+def test_short_texts_with_half_replaced_stay_alike(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(n))
+    rows = [(k, half + text(len(half)), half + text(len(half)), text(2 * len(half))) for k, half in enumerate(text(rng.randint(50, 120)) for _ in range(200))]
+    made = fingerprints(spark.createDataFrame(rows, "doc_id long, a string, b string, c string"), ["a", "b", "c"])
+    near = made.select(containment("a", "b").alias("edited"), containment("a", "c").alias("other")).collect()
+    assert sum(r.edited > 0.2 for r in near) >= 190 and max(r.other for r in near) < 0.2
