@@ -33,13 +33,14 @@ def feed_of_frames(spark: SparkSession, frames: dict[str, DataFrame], snap_id: i
         )
         files.append((snap_id, s.file_name, 200, headers.get(name, "|".join(s.feed_columns))))
     tables["feed_files"] = spark.createDataFrame(files, catalog.FEED_FILES_SCHEMA)
-    return Feed(spark, "", tables)
+    return Feed(spark, "", _tables=tables)
 
 
 def load_frames(spark: SparkSession, frames: dict[str, DataFrame], root: str,
                 headers: dict[str, str] | None = None, run_ts=None) -> st.Store:
     """Load landed-style frames as one delivery into a new store at ``root`` holding exactly
-    those tables, with the refresh's loaders and checks; raise if the checks fail."""
+    those tables, with the refresh's loaders and checks; raise if the checks fail or a frame
+    was not loaded."""
     feed = feed_of_frames(spark, frames, headers=headers)
     names = tuple(t for t in catalog.BY_NAME if t in frames)
     store = st.create_store(spark, root, tables=names)
@@ -48,6 +49,9 @@ def load_frames(spark: SparkSession, frames: dict[str, DataFrame], root: str,
     folder, published = rf.stage_and_publish(feed, plan, 1, store, root)
     if published is None:
         raise ValueError(f"the rows break the stored tables' constraints; see {folder}/_violations")
+    unloaded = [n for n in names if published.paths[n] == store.paths[n]]
+    if unloaded:
+        raise ValueError(f"not loaded: {', '.join(unloaded)}")
     return published
 
 
