@@ -51,3 +51,16 @@ def groups(links: DataFrame) -> DataFrame:
         up = least.join(above.withColumnRenamed("root", "least"), "least").select("least", "above")
         both = hooked.union(jumped).union(up).toDF("node", "root")
         stars = written(both.distinct().mapInArrow(_union_find, "node bigint, root bigint"), "links")
+
+
+def labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``labels`` (one row a ``key``, with ``n``, how many of ``rows``
+    have it) instead of ``n``; all rows with a label are returned.
+
+    Keys with over a thousandth of the rows, of which there are under a thousand, are joined by
+    broadcast, the others by a shuffle, so no task gets a key with very many rows.
+    """
+    total = labels.agg(F.sum("n")).first()[0] or 0
+    often = F.broadcast(labels.where(F.col("n") > total / 1000).drop("n"))
+    seldom = labels.where(F.col("n") <= total / 1000).drop("n")
+    return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(seldom, key))

@@ -26,10 +26,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0], _POWERS[1]
 
 
+def lower_words(raw: bytes | None) -> list[bytes]:
+    """The words of a UTF-8 text: ASCII letters lower-cased, split at ASCII white space."""
+    return (raw or b"").translate(_LOWER).split()
+
+
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words: ASCII letters lower-cased, words split
     at ASCII white space.  A shorter text is one shingle; a text without words has none."""
-    found = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
+    found = lower_words((text or "").encode("utf-8", "surrogatepass"))
     if not found:
         return np.empty(0, np.uint64)
     raw = np.frombuffer(b" ".join(found), np.uint8)
