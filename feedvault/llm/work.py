@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from feedvault.session import work_dir
@@ -23,3 +27,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def block_files(blocks: DataFrame, name: str) -> list[str]:
+    """Write ``blocks``, large rows of which a task needs one at a time, as a file each; return the
+    files' paths, which ``block`` reads."""
+    folder = new_folder(blocks.sparkSession, name)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(folder).inputFiles()
+
+
+def block(path: str, columns: list[str] | None = None) -> dict:
+    """The row of such a file, read within a task from the shared work folder."""
+    local = re.fullmatch(r"(?:file:/*)?(/.*|[^/:][^:]*)", path)
+    files, at = (pa.fs.LocalFileSystem(), re.sub("^file:/*", "/", path)) if local else pa.fs.FileSystem.from_uri(path)
+    with files.open_input_file(at) as source:
+        table = pa.parquet.read_table(source, columns=columns)
+    return {c: table[c].combine_chunks()[0] for c in table.column_names} if len(table) else {}
