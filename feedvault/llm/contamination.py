@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedvault.llm.work import block, block_files, computed
+
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII; capitals count as
 # small letters.  In UTF-8 that is a matter of single bytes.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -120,17 +123,43 @@ class ItemAutomaton:
                 spans.append((first, at))
 
 
-def item_blocks(items: DataFrame, item_col: str, text_col: str, block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items in blocks of about ``block_words`` words, fetched partition by partition."""
-    block, size = [], 0
-    for item_id, text in items.select(F.col(item_col).cast("string"), text_col).toLocalIterator():
-        block.append((item_id, words_of(text)))
-        size += len(block[-1][1])
-        if size >= block_words:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _blocks(most: int):
+    """Rows (item_id, text) in blocks of up to ``most`` words; a longer item is a block of its own."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[str | None, str | None]] = []
+        size = 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([list(c)], pa.list_(pa.string())) for c in zip(*held)], ["ids", "texts"])
+
+        for b in batches:
+            for item_id, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                words = len(words_of(text))
+                if held and size + words > most:
+                    yield block()
+                    held, size = [], 0
+                held.append((item_id, text))
+                size += words
+        if held:
+            yield block()
+
+    return cut
+
+
+def item_blocks(items: DataFrame, block_words: int = 100_000, item_col: str = "item_id", text_col: str = "text") -> list[str]:
+    """Write the items to the shared work folder in blocks small enough for one automaton each;
+    return the blocks' files."""
+    rows = items.select(F.col(item_col).cast("string"), F.col(text_col).cast("string").alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // (6 * block_words)  # about six bytes a word
+    return block_files(rows.repartition(parts).mapInArrow(_blocks(block_words), "ids array<string>, texts array<string>"), "benchmark")
+
+
+@lru_cache(maxsize=1)
+def _automaton(path: str, window: int) -> ItemAutomaton:
+    row = block(path)
+    return ItemAutomaton(((i, words_of(t)) for i, t in zip(row["ids"].as_py(), row["texts"].as_py())) if row else (), window)
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -152,54 +181,69 @@ def _without(text: str, spans: list[tuple[int, int]]) -> str:
     return b"\n".join(k for k in kept if k).decode("utf-8", "surrogatepass")
 
 
-_HITS = "struct<first:bigint,end:bigint>"
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+_HELD_BYTES = 32_000_000  # texts that pass one automaton after another together
+
 
+def _held(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[pa.RecordBatch]]:
+    held: list[pa.RecordBatch] = []
+    for b in batches:
+        held.append(b)
+        if sum(x.nbytes for x in held) >= most:
+            yield held
+            held = []
+    if held:
+        yield held
 
-def _scanner(block: list[tuple[str | None, list[bytes]]], window: int, clean: bool, id_col: str):
-    made: list[ItemAutomaton] = []
 
+def _scanner(files: list[str], window: int, clean: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not made:
-            made.append(ItemAutomaton(block, window))
-        for b in batches:
-            texts, counts, spans, items = [], [], [], []
-            for text, old_spans, old_items in zip(b.column("text"), b.column("spans"), b.column("items")):
-                text = text.as_py()
-                words = words_of(text)
-                new_spans, new_items = made[0].scan(words)
-                if len(old_spans):
-                    new_spans = _merged(new_spans + [(s["first"], s["end"]) for s in old_spans.as_py()])
-                counts.append(len(words))
-                spans.append([{"first": a, "end": e} for a, e in new_spans])
-                items.append(sorted({*new_items, *old_items.as_py()}, key=lambda i: (i is None, i)))
+        for held in _held(batches, _HELD_BYTES if len(files) > 1 else 1):
+            spans: list[list[list]] = [[[] for _ in range(b.num_rows)] for b in held]
+            items: list[list[set]] = [[set() for _ in range(b.num_rows)] for b in held]
+            counts = [[0] * b.num_rows for b in held]
+            for file in files:
+                automaton = _automaton(file, window)
+                for k, b in enumerate(held):
+                    for i, text in enumerate(b.column(0)):
+                        words = words_of(text.as_py())
+                        found, new = automaton.scan(words)
+                        counts[k][i] = len(words)
+                        spans[k][i] = _merged(spans[k][i] + found) if spans[k][i] else found
+                        items[k][i] |= new
+            for b, n, own_spans, own_items in zip(held, counts, spans, items):
+                found = {
+                    "n_words": pa.array(n, pa.int64()),
+                    "spans": pa.array([[{"first": a, "end": e} for a, e in s] for s in own_spans], _SPANS),
+                    "items": pa.array([sorted(i, key=lambda x: (x is None, x)) for i in own_items], pa.list_(pa.string())),
+                }
                 if clean:
-                    texts.append(_without(text, new_spans) if new_spans else text)
-            yield pa.RecordBatch.from_pydict({
-                id_col: b.column(id_col), "text": pa.array(texts, pa.string()) if clean else b.column("text"),
-                "n_words": pa.array(counts, pa.int64()), "spans": pa.array(spans, _SPANS), "items": pa.array(items, pa.list_(pa.string())),
-            })
+                    found["text"] = pa.array([_without(t.as_py(), s) if s else t.as_py() for t, s in zip(b.column(0), own_spans)], pa.string())
+                yield pa.RecordBatch.from_pydict(found)
 
     return scan
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool = False, block_words: int = 200_000,
+def contamination(text: Column, files: list[str], window: int = 10, clean: bool = False) -> Column:
+    """A struct for each text: n_words, spans (word ranges that lie in an occurring window), items
+    (ids whose windows occur, sorted) and, with ``clean``, text without those words.  ``files`` are
+    the blocks of ``item_blocks``; a task loads one at a time."""
+    fields = "n_words:bigint,spans:array<struct<first:bigint,end:bigint>>,items:array<string>" + (",text:string" if clean else "")
+    return computed(text, _scanner(files, window, clean), fields)
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, clean: bool = False, block_words: int = 100_000,
                        id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, n_words, spans (word ranges that lie in an occurring window),
-    items (ids whose windows occur, sorted) and, with ``clean``, text without those words.
+    """Per row of ``docs`` its id and the fields of ``contamination``.
 
     A window is ``window`` words in a row of an item; an item with fewer words is one window, one
-    without words none.  Items go to the executors in blocks of ``block_words`` words at most (a
-    longer item is a block of its own), and the texts pass one automaton a block, so the item table
-    may be of any size.  Null texts have no words, null item ids count as an item whose id is null,
-    items may repeat, and either table may be empty or have further columns, which are ignored.
+    without words none.  Spark writes the items to the work folder in blocks of ``block_words`` words,
+    and the texts pass the automaton of one block after another, so the item table may be of any size.
+    Null texts have no words, null item ids count as an item whose id is null, items may repeat, and
+    either table may be empty or have further columns, which are ignored.
     """
-    found = docs.select(F.col(id_col).alias(id_col), F.col(text_col).cast("string").alias("text"),
-                        F.lit(0).cast("bigint").alias("n_words"), F.array().cast(f"array<{_HITS}>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    blocks = list(item_blocks(items, item_col, item_text_col, block_words)) or [[]]
-    for k, block in enumerate(blocks, 1):
-        found = found.mapInArrow(_scanner(block, window, clean and k == len(blocks), id_col), found.schema)
-    return found if clean else found.drop("text")
+    found = contamination(F.col(text_col), item_blocks(items, block_words, item_col, item_text_col), window, clean)
+    return docs.select(F.col(id_col), found.alias("found")).select(id_col, "found.*")
 
 
 def hit_words(spans: str = "spans"):

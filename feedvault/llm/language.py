@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedvault.llm.work import written
+from feedvault.llm.work import computed, written
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -127,7 +127,7 @@ def _predictor(net: ByteNetwork | None):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             names, scores = [], []
-            for text in b.column(1):
+            for text in b.column(b.num_columns - 1):
                 text = text.as_py()
                 if net is None or not text or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
@@ -138,7 +138,7 @@ def _predictor(net: ByteNetwork | None):
                 mean = np.average(net.probabilities(rows), axis=0, weights=weight)
                 names.append(net.languages[int(mean.argmax())])
                 scores.append(float(min(1.0, mean.max())))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(names), pa.array(scores)], ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*b.schema.names[:-1], "lang_pred", "score"])
 
     return predict
 
@@ -151,8 +151,12 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None, id_col: str = "
     trained network.  Only the text is looked at; repeated rows get equal results.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(_predictor(net), f"id {kind}, lang_pred string, score double")
-    return found.withColumnRenamed("id", id_col)
+    return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).mapInArrow(_predictor(net), f"`{id_col}` {kind}, lang_pred string, score double")
+
+
+def language(text: Column, net: ByteNetwork | None) -> Column:
+    """The same as a struct (lang_pred, score) beside a table's other columns."""
+    return computed(text, _predictor(net), "lang_pred:string,score:double")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedvault.session import work_dir
 
@@ -44,3 +46,16 @@ def block(path: str, columns: list[str] | None = None) -> dict:
     with files.open_input_file(at) as source:
         table = pa.parquet.read_table(source, columns=columns)
     return {c: table[c].combine_chunks()[0] for c in table.column_names} if len(table) else {}
+
+
+def computed(text: Column, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str) -> Column:
+    """A struct of ``fields`` that ``make`` computes from batches with ``text`` alone, row by row.
+
+    Only the text goes to Python, in one copy; the row's other columns wait in Spark."""
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for b in make(pa.RecordBatch.from_arrays([t], ["text"]) for t in texts):
+            yield b.to_struct_array()
+
+    return column.asNondeterministic()(text.cast("string"))  # so that no filter computes it again
