@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedvault.llm.contamination import find_contamination, hit_words
-from feedvault.llm.language import UNKNOWN, fit_languages, identify_languages
+from feedvault.llm.contamination import contamination, hit_words, item_blocks
+from feedvault.llm.language import UNKNOWN, fit_languages, language
 from feedvault.llm.near_duplicates import near_duplicates
 from feedvault.llm.packing import pack
 from feedvault.llm.personal_data import redact
@@ -30,9 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     net = fit_languages(docs)
     if net is None:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify_languages(rows, net, id_col="row")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    found = docs.withColumn("_found", language(F.col("text"), net))
+    return found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,12 +44,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Cut passages of benchmark items out of the texts; drop documents that are more than
     ``MOST_LEAKED`` such passages."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = find_contamination(rows, items, clean=True, id_col="row")
-    kept = found.where(hit_words() <= MOST_LEAKED * F.col("n_words"))
-    hit = F.size("spans") > 0
-    changed = {"text": F.col("text"), "n_chars": F.when(hit, F.length("text")).otherwise(F.col("row.n_chars"))}
-    return kept.select(*[changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    found = docs.select(*[c for c in docs.columns if c != "text"], contamination(F.col("text"), item_blocks(items), clean=True).alias("_found"))
+    kept = found.where(hit_words("_found.spans") <= MOST_LEAKED * F.col("_found.n_words"))
+    length = F.when(F.size("_found.spans") > 0, F.length("_found.text")).otherwise(F.col("n_chars"))
+    changed = {"text": F.col("_found.text"), "n_chars": length}
+    return kept.select(*[changed.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
