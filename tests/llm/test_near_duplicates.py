@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
+from feedvault.llm import near_duplicates as near_module
 from feedvault.llm.groups import groups
 from feedvault.llm.near_duplicates import near_duplicates
 from feedvault.llm.shingles import super_min_hash
@@ -88,3 +89,22 @@ def test_signatures_estimate_similarity():
         a, b = (super_min_hash(np.concatenate([common, draw(10)]), 80) for _ in range(2))
         same.append((a == b).mean())
     assert abs(np.mean(same) - 0.6) < 0.02
+
+
+def test_comparisons_grow_with_the_copies_of_a_shortened_text_not_their_square(spark, monkeypatch):
+    compared = []
+    keep = near_module.written
+    monkeypatch.setattr(near_module, "written", lambda df, name: keep(df, name) if name != "compared" else compared.append(keep(df, name)) or compared[-1])
+    rng = random.Random(7)
+    base = ["".join(rng.choice("abcdef") for _ in range(5)) for _ in range(200)]
+    pairs = {}
+    for n in (60, 120):
+        texts = []
+        for k in range(2 * n):  # copies of a text and of its first three quarters, each with a word of its own
+            copy = base[: 200 if k % 2 else 150]
+            copy[rng.randrange(len(copy))] = f"own{k}"
+            texts.append(" ".join(copy))
+        compared.clear()
+        assert_groups_of_all_pairs(spark, texts)
+        pairs[n] = sum(c.count() for c in compared)
+    assert pairs[120] < 2.5 * pairs[60] and pairs[120] < 10 * 240
