@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedvault import catalog
 from feedvault.operators import integrity
 from feedvault.operators.dedup import keep_last
-from feedvault.plans import audit, history, lookups
+from feedvault.plans import audit, changes, history, lookups, upkeep
 from feedvault.plans import refresh as rf
 from feedvault.plans import store as st
 from feedvault.session import store_root_for
@@ -49,7 +49,7 @@ def replay(spark: SparkSession, feed_dir: str, full: bool = False) -> Replay:
         feed = read_feed(spark, feed_dir, full)
         landed = frozenset(r.snap_id for r in feed.manifest())
         if root not in _REPLAYED or not landed <= _REPLAYED[root].deliveries:
-            rf.refresh(spark, feed_dir, root, full=full)
+            rf.refresh(spark, feed_dir, root, full=full, log_changes=full)
             _REPLAYED[root] = Replay(feed, root, st.open_store(spark, root), landed)
         return _REPLAYED[root]
 
@@ -220,6 +220,34 @@ def delete_by_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     return history.delete_by_keys(r.store, r.root, keys)
 
 
+def prune_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Remove the datasheets that the feed no longer delivers, with everything that refers to them,
+    from a copy of the store of all files; count what went from each table."""
+    r = replay(spark, feed_dir, full=True)
+    return upkeep.prune_store(r.feed, r.root, f"{r.root}/pruned/{uuid.uuid4().hex}")
+
+
+def undo_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Take back the newest applied delivery in a copy of the store of all files, and compare."""
+    root = replay(spark, feed_dir, full=True).root
+    return upkeep.undo_refresh(spark, root, f"{root}/undone/{uuid.uuid4().hex}")
+
+
+def change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every row of all stored tables that each applied delivery inserted, updated or deleted."""
+    return changes.change_feed(spark, replay(spark, feed_dir, full=True).root)
+
+
+def points_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which units' points costs each applied delivery changed, added or removed."""
+    return changes.points_changes(spark, replay(spark, feed_dir, full=True).root)
+
+
+def detachment_cards(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One nested card per faction and detachment: its abilities, enhancements and stratagems."""
+    return lookups.detachment_cards(replay(spark, feed_dir, full=True).store)
+
+
 def clustered_write(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The stored wargear rewritten clustered by datasheet, read back from the written copy."""
     r = replay(spark, feed_dir)

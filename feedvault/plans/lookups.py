@@ -197,3 +197,24 @@ def keyword_variants(store: Store) -> DataFrame:
     return k.groupBy("datasheet_id", "folded").agg(
         F.array_sort(F.collect_set("keyword")).alias("spellings")
     ).where(F.size("spellings") > 1)
+
+
+CARD_LISTS = {
+    "detachment_abilities": ("abilities", ("id", "name", "description")),
+    "enhancements": ("enhancements", ("id", "name", "cost", "description")),
+    "stratagems": ("stratagems", ("id", "name", "type", "cp_cost", "phase")),
+}
+
+
+def detachment_cards(store: Store) -> DataFrame:
+    """One card per faction and detachment: its abilities, enhancements and stratagems, each in
+    order of id.  The three tables are tagged, united and grouped once."""
+    parts = []
+    for table, (own, fields) in CARD_LISTS.items():
+        rows = store.table(table).where("detachment <> ''")
+        lists = [(F.struct(*f) if name == own else F.lit(None).cast("struct<" + ",".join(f"{c}:string" for c in f) + ">")).alias(name) for name, f in CARD_LISTS.values()]
+        parts.append(rows.select("faction_id", "detachment", *lists))
+    names = [name for name, _ in CARD_LISTS.values()]
+    cards = reduce(DataFrame.union, parts).groupBy("faction_id", "detachment").agg(*[F.array_sort(F.collect_list(n)).alias(n) for n in names])
+    factions = store.table("factions").select(F.col("id").alias("faction_id"), F.col("name").alias("faction"))
+    return cards.join(factions, "faction_id", "left").select("faction_id", "detachment", "faction", *names)

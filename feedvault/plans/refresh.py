@@ -33,6 +33,7 @@ from feedvault import catalog
 from feedvault.functions import casts
 from feedvault.operators import integrity
 from feedvault.plans import store as st
+from feedvault.plans.changes import write_changes
 from feedvault.plans.loaders import DeliveryLoad, load_delivery, load_parents
 from feedvault.sources.feed import Feed, path_exists, read_feed
 
@@ -174,13 +175,15 @@ def publish(load: DeliveryLoad, root: str) -> st.Store:
     return load.before.with_paths(paths)
 
 
-def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | None = None, full: bool = False) -> DataFrame:
+def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | None = None, full: bool = False,
+            log_changes: bool = False) -> DataFrame:
     """Replay every delivery of the feed at ``feed_dir`` not yet handled by the store at ``root``.
 
     Returns one row per handled delivery: snap_id, version, decision, outcome.  ``stop_after``
     stops the loop after that many deliveries, as a stopped job would.  While one delivery
     is validated and published, the next one's parent rows are already being staged.  With
-    ``full`` the files that ``further_files`` lists are loaded and validated too.
+    ``full`` the files that ``further_files`` lists are loaded and validated too.  With
+    ``log_changes`` every changed row is logged with its delivery (see ``changes``).
     """
     feed = read_feed(spark, feed_dir, full)
     store = st.create_store(spark, root)
@@ -198,7 +201,7 @@ def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | Non
             if i + 1 < len(todo):
                 staged[todo[i + 1]] = ahead.submit(stage_parents, feed, plan, todo[i + 1], stored, root)
             first = staged.pop(k, None)
-            store, stored_max = apply_delivery(feed, plan, k, store, stored_max, root, first)
+            store, stored_max = apply_delivery(feed, plan, k, store, stored_max, root, first, log_changes)
     return report(spark, root)
 
 
@@ -244,7 +247,7 @@ def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str
     return folder, publish(load, root)
 
 
-def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str, parents=None):
+def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str, parents=None, log_changes: bool = False):
     """Gate, load, validate and publish one delivery; return the store and newest version after it.
 
     ``parents`` is a future of the delivery's parent loads staged ahead (see ``refresh``)."""
@@ -258,11 +261,12 @@ def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max,
     if published is None:
         st.append_log(spark, root, [(k, version, "run", "failed", store.paths, folder)])
         return store, stored_max
+    changes = write_changes(store, published, k, root) if log_changes else None
     store = published
     newest = plan.newest.get(k)
     if newest is not None:
         stored_max = max(stored_max, newest) if stored_max else newest
-    st.append_log(spark, root, [(k, version, "run", "applied", store.paths, folder)])
+    st.append_log(spark, root, [(k, version, "run", "applied", store.paths, folder)], changes)
     return store, stored_max
 
 

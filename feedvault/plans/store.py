@@ -81,6 +81,7 @@ class LogEntry:
     outcome: str
     tables: dict[str, str]
     staged: str | None
+    changes: str | None = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -89,13 +90,13 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def append_log(spark: SparkSession, root: str, rows: list[tuple]) -> None:
-    """Append log records, one small JSON file each, written under a temporary name and then
+def append_log(spark: SparkSession, root: str, rows: list[tuple], changes: str | None = None) -> None:
+    """Append log records (``changes`` is the folder of their change log), one small JSON file each, written under a temporary name and then
     renamed into place, so a reader never sees a partial record."""
     for snap_id, version, decision, outcome, tables, staged in rows:
         record = {
             "snap_id": snap_id, "version": version.isoformat(sep=" ") if version else None,
-            "decision": decision, "outcome": outcome, "tables": tables, "staged": staged,
+            "decision": decision, "outcome": outcome, "tables": tables, "staged": staged, "changes": changes,
         }
         name = uuid.uuid4().hex
         tmp, fs = _fs(spark, f"{root}/log/_{name}.tmp")
@@ -127,7 +128,7 @@ def log_entries(spark: SparkSession, root: str) -> list[LogEntry]:
     seen: dict[int, LogEntry] = {}
     for snap_id, _, _, r in sorted(found, key=lambda f: (f[0], f[1], f[2])):
         version = datetime.fromisoformat(r["version"]) if r["version"] else None
-        seen.setdefault(snap_id, LogEntry(snap_id, version, r["decision"], r["outcome"], r["tables"], r["staged"]))
+        seen.setdefault(snap_id, LogEntry(snap_id, version, r["decision"], r["outcome"], r["tables"], r["staged"], r.get("changes")))
     return [seen[k] for k in sorted(seen)]
 
 

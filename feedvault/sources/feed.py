@@ -64,6 +64,10 @@ class Feed:
         schema = catalog.landed_schema(s)
         shared = catalog.SHARED_LANDED.get(s.file_name)
         own = _read(self.spark, f"{self.path}/{s.landed}.parquet", schema)
+        if own is None and (shared is None or self.full) and path_exists(self.spark, f"{self.path}/lines.parquet"):
+            from feedvault.sources.landing import landed_lines, table_of
+
+            return table_of(landed_lines(self.spark, self.path), s)
         if own is not None or shared is None or not self.full:
             return own
         df = _read(self.spark, f"{self.path}/{shared}.parquet", T.StructType(schema.fields + [T.StructField("file_name", T.StringType())]))
