@@ -8,6 +8,8 @@ import re
 
 import pyarrow.parquet as pq
 
+from feedvault import catalog
+
 BLANK = " \t\n\x0b\x0c\r"
 INT_TEXT = re.compile(r"[+-]?[0-9]+(_[0-9]+)*")
 VERSION_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
@@ -78,6 +80,19 @@ FKS = [("stratagems", "faction_id", "factions"), ("abilities", "faction_id", "fa
        ("datasheets", "faction_id", "factions"), ("datasheets", "source_id", "source"),
        ("datasheets_stratagems", "stratagem_id", "stratagems")]
 
+# The eight further files, which share landed tables; their names, keys and limits are the catalog's.
+FURTHER_PARENTS = ["enhancements", "detachment_abilities"]
+FURTHER_CHILDREN = ["datasheets_models", "datasheets_options", "datasheets_unit_composition", "datasheets_models_cost",
+                    "datasheets_enhancements", "datasheets_detachment_abilities"]
+for _t in FURTHER_PARENTS + FURTHER_CHILDREN:
+    _s = catalog.spec(_t)
+    COLUMNS[_t], KEYS[_t], REQUIRED[_t] = _s.column_names, list(_s.key), _s.required_columns
+    LIMITS[_t] = {c.name: c.max_length for c in _s.columns if c.max_length}
+FKS += [("enhancements", "faction_id", "factions"), ("detachment_abilities", "faction_id", "factions"),
+        ("datasheets_enhancements", "enhancement_id", "enhancements"),
+        ("datasheets_detachment_abilities", "detachment_ability_id", "detachment_abilities")]
+BY_FACTION = ("stratagems", "abilities", "datasheets", "enhancements", "detachment_abilities")
+
 
 def to_bool(v):
     if v is None or v == "":
@@ -127,11 +142,20 @@ def clean_header(header):
 
 
 class Feed:
-    def __init__(self, folder):
-        self.t = {}
+    def __init__(self, folder, full=False):
+        self.t, self.parents, self.children = {}, list(PARENTS), list(CHILDREN)
         for _, landed, _ in PARENTS + CHILDREN:
             self.t[landed] = pq.read_table(f"{folder}/{landed}.parquet").to_pylist()
         self.files = pq.read_table(f"{folder}/feed_files.parquet").to_pylist()
+        if not full:
+            return
+        self.files += pq.read_table(f"{folder}/further_files.parquet").to_pylist()
+        shared = [r for t in ("detachment_rules", "datasheet_lines", "datasheet_links") for r in pq.read_table(f"{folder}/{t}.parquet").to_pylist()]
+        for names, tables in ((FURTHER_PARENTS, self.parents), (FURTHER_CHILDREN, self.children)):
+            for t in names:
+                file = catalog.spec(t).file_name
+                self.t[t] = [r for r in shared if r["file_name"] == file]
+                tables.append((t, t, file))
 
     def rows(self, landed, k):
         return sorted((r for r in self.t[landed] if r["snap_id"] == k), key=lambda r: r["row_no"])
@@ -163,7 +187,7 @@ def candidates(feed, k, store, tags=None):
     drop reason per table as {row_no: reason or None}."""
     out, scope = {}, {}
     tags = {} if tags is None else tags
-    for table, landed, file in PARENTS:
+    for table, landed, file in feed.parents:
         if not feed.read(k, file, landed):
             continue
         header = feed.header(k, file)
@@ -175,17 +199,17 @@ def candidates(feed, k, store, tags=None):
             if table == "source":
                 c["_raw"] = r["errata_date"]
                 c["errata_date"], c["_impossible"] = date_of(r["errata_date"])
-            if table in ("stratagems", "abilities", "datasheets") and c.get("faction_id") == "":
+            if table in BY_FACTION and c.get("faction_id") == "":
                 c["faction_id"] = "UN"
             if table == "datasheets":
                 if c["source_id"] == "":
                     c["source_id"] = "000000012"
                 c["virtual"] = to_bool(c["virtual"])
-            if table == "stratagems" and "detachment_id" in header:
+            if "detachment_id" in header:
                 c["detachment"] = r["detachment_id"]
             rows.append(c)
         tags[table] = {r["row_no"]: None for r in rows}
-        if table in ("stratagems", "abilities", "datasheets"):
+        if table in BY_FACTION:
             kept = keep_last(rows, ["id"])
             kept_nos = {r["row_no"] for r in kept}
             for r in rows:
@@ -195,7 +219,7 @@ def candidates(feed, k, store, tags=None):
         out[table] = rows
     ds_ids = set(store["datasheets"]) | {(r["id"],) for r in out.get("datasheets", [])}
     ab_ids = set(store["abilities"]) | {(r["id"],) for r in out.get("abilities", [])}
-    for table, landed, file in CHILDREN:
+    for table, landed, file in feed.children:
         if not feed.read(k, file, landed):
             continue
         header = feed.header(k, file)
@@ -209,6 +233,8 @@ def candidates(feed, k, store, tags=None):
             if table == "datasheets_wargear":
                 for a, b in (("A", "a"), ("BS_WS", "bs_ws"), ("S", "s"), ("AP", "ap"), ("D", "d")):
                     c[b] = r[a]
+            if table == "datasheets_models":
+                c |= {a.lower(): r[a] for a in ("M", "T", "Sv", "W", "Ld", "OC")}
             rows.append(c)
         scope[table] = {r["datasheet_id"] for r in rows if (r["datasheet_id"],) in ds_ids}
         kept = []
@@ -218,7 +244,7 @@ def candidates(feed, k, store, tags=None):
             if (c["datasheet_id"],) not in ds_ids:
                 tag[c["row_no"]] = "orphan datasheet"
                 continue
-            if table in ("datasheets_abilities", "datasheets_wargear"):
+            if "line" in COLUMNS[table]:
                 c["_raw_line"] = c["line"]
                 c["line"] = int_of(c["line"])
             if table == "datasheets_wargear":
@@ -278,12 +304,12 @@ def violations(out, store):
     return bad
 
 
-def replay(folder, history=None):
+def replay(folder, history=None, full=False):
     """(report rows, store) where store maps table -> {key: row dict with date_imported}.
 
     ``history``, when given, collects (snap_id, version, outcome, tags, store after) per run
-    delivery."""
-    feed = Feed(folder)
+    delivery; with ``full`` all nineteen files are replayed."""
+    feed = Feed(folder, full)
     store = {t: {} for t in COLUMNS}
     report = []
     for k in feed.deliveries():
