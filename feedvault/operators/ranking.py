@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from feedvault.session import work_dir
 
 
-def range_partitions(spark, input_bytes: int | None = None) -> int:
-    """Partitions for a range repartition: the session's shuffle partitions, or more when
+def range_partitions(spark, input_bytes: int | None = None, least: int | None = None) -> int:
+    """Partitions for a range repartition: the session's shuffle partitions (or ``least``), or more when
     the input is large, aiming at ``spark.sql.files.maxPartitionBytes`` per partition."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = least or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if input_bytes:
         text = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
         target = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))

@@ -18,7 +18,7 @@ from feedvault.operators.merge import delete_by_keys as delete_rows
 from feedvault.plans import refresh as rf
 from feedvault.plans import store as st
 from feedvault.plans.loaders import ts_literal
-from feedvault.operators.ranking import range_partitions
+from feedvault.operators.ranking import position_within, prefix_within, range_partitions
 from feedvault.sources.feed import Feed, path_bytes, path_exists
 
 DATASHEET_COLUMNS = catalog.BY_NAME["datasheets"].column_names
@@ -162,21 +162,42 @@ def delete_by_keys(store: st.Store, root: str, keys: DataFrame, tables: tuple[st
     )
 
 
-def clustered_write(store: st.Store, root: str, table: str = "datasheets_wargear") -> DataFrame:
-    """Rewrite a child table clustered for lookups by datasheet and return the written copy.
+def file_places(df: DataFrame, rows_a_file: int) -> DataFrame:
+    """``df`` with ``_file``: rows in ascending datasheet_id are dealt to files of about that many rows.
 
-    Rows are range-partitioned on the full key and sorted within each file, so every file
-    holds one ascending key range and each datasheet's rows are contiguous in key order.
-    A datasheet holding a large share of the rows spans consecutive files instead of
-    landing in one task.
+    All rows of a datasheet share a file, by the running total of the datasheets before it.  Only one
+    that alone exceeds a file gets several, by line number, and no other datasheet is in these."""
+    sizes = df.groupBy("datasheet_id").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn("_large", F.col("_n") > rows_a_file)
+    # a large datasheet counts as whole files, with a free one's worth before it for those still open
+    room = F.when(F.col("_large"), (F.ceil(F.col("_n") / rows_a_file) + 1) * rows_a_file).otherwise(F.col("_n"))
+    before = prefix_within(sizes, [], ["datasheet_id"], room, "_before")
+    first = F.floor(F.col("_before") / rows_a_file) + F.col("_large").cast("int")
+    placed = df.join(before.select("datasheet_id", "_large", first.alias("_file")), "datasheet_id")
+    small, large = placed.where("not _large").drop("_large"), placed.where("_large").drop("_large")
+    spread = position_within(large, ["datasheet_id"], [c for c in ("line", "line_in_wargear") if c in df.columns], "_at")
+    return small.unionByName(spread.withColumn("_file", F.col("_file") + F.floor((F.col("_at") - 1) / rows_a_file)).drop("_at"))
+
+
+def clustered_write(store: st.Store, root: str, table: str = "datasheets_wargear", rows_a_file: int | None = None) -> DataFrame:
+    """Rewrite a child table laid out for lookups by datasheet and return the written copy.
+
+    Files hold disjoint, ascending ranges of datasheets, sorted by key, so a lookup opens one file.
+    Without ``rows_a_file`` a file gets about ``spark.sql.files.maxPartitionBytes``.
     """
-    s = catalog.spec(table)
+    s, spark = catalog.spec(table), store.spark
     df = store.table(table)
-    n = range_partitions(store.spark, path_bytes(store.spark, store.paths[table]))
-    laid = df.repartitionByRange(n, *s.key).sortWithinPartitions(*s.key)
-    path = f"{st.new_attempt(root)}/{table}"
-    laid.write.mode("errorifexists").parquet(path)
-    return store.spark.read.schema(s.schema).parquet(path)
+    if rows_a_file is None:
+        files = range_partitions(spark, path_bytes(spark, store.paths[table]), least=1)
+        rows_a_file = max(1, -(-df.count() // files))
+    placed = file_places(df, rows_a_file)
+    folder = st.new_attempt(root)
+    placed.write.parquet(f"{folder}/_placed")
+    placed = spark.read.schema(placed.schema).parquet(f"{folder}/_placed")
+    n = (placed.agg(F.max("_file")).first()[0] or 0) + 1
+    laid = placed.repartitionById(n, F.col("_file").cast("int")).sortWithinPartitions(*s.key).select(*s.stored_columns)
+    laid.write.mode("errorifexists").parquet(f"{folder}/{table}")
+    return spark.read.schema(s.schema).parquet(f"{folder}/{table}")
 
 
 def forced_refresh(feed: Feed, store: st.Store, root: str, run_ts) -> DataFrame:

@@ -1,8 +1,12 @@
 """Jobs derived from the replay agree with the plain-Python replay's history."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from feedvault import jobs
+from feedvault.plans.history import clustered_write
 from tests.brute_replay import COLUMNS, Feed, replay
 from tests.compare import norm
 
@@ -229,3 +233,20 @@ def test_change_summary(spark, folder):
         r = got_rows[k]
         assert (r.inserted, r.updated, r.unchanged, r.absent) == tuple(counts.values())
         assert dict(r.column_changes) == cols
+
+
+@pytest.mark.parametrize("rows_a_file", [7, 40, 10_000])
+def test_clustered_files_share_no_datasheet(spark, data_root, tmp_path, rows_a_file):
+    store = jobs.replay(spark, f"{data_root}/sf0.01").store
+    df = clustered_write(store, str(tmp_path), rows_a_file=rows_a_file)
+    rows = df.select("*", F.input_file_name().alias("file")).collect()
+    assert sorted(tuple(r)[:-1] for r in rows) == sorted(map(tuple, store.table("datasheets_wargear").collect()))
+    files, sizes = {}, Counter(r.datasheet_id for r in rows)
+    for r in rows:
+        files.setdefault(r.file, []).append((r.datasheet_id, r.line, r.line_in_wargear))
+    assert all(own == sorted(own) for own in files.values())
+    ordered = sorted(files.values())
+    for a, b in zip(ordered, ordered[1:]):
+        assert a[-1] < b[0] and (a[-1][0] < b[0][0] or sizes[a[-1][0]] > rows_a_file)
+    assert all(len({i for i, *_ in own}) == 1 for own in ordered if sizes[own[0][0]] > rows_a_file)
+    assert (len(ordered) == 1) == (rows_a_file == 10_000)
