@@ -4,7 +4,7 @@ import hashlib
 import uuid
 
 from feedvault.llm.archives import read_archives, write_archives
-from feedvault.llm.url_filter import judge_urls
+from feedvault.llm.url_filter import judge_urls, propagate
 from feedvault.session import work_dir
 
 PAGES = "page_id long, url string, html string, digest string"
@@ -48,3 +48,26 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     rows = [(k, f"http://h{k}.org/", f'<a href="http://h{k - 1}.org/">' if k else "", "") for k in range(15)] + [(15, "http://other.org/", "", "")]
     got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
     assert got == {k: "block" if k < 15 else "allow" for k in range(16)}
+
+
+def test_ranks_equal_a_plain_pagerank_and_spare_siblings(spark):
+    flows = [("a", "b", 3.0), ("a", "c", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("d", "c", 1.0), ("bad", "sub1", 1.0)]
+    hosts, trusted, blocked = ["a", "b", "c", "d", "bad", "sub1", "sub2"], {"a"}, {"bad", "d"}
+
+    def walks(starts):
+        rank = dict.fromkeys(hosts, 0.0)
+        for _ in range(200):
+            out = {h: sum(n for s, _, n in flows if s == h) for h in hosts}
+            rank = {h: 0.3 * (h in starts) + 0.7 * sum(rank[s] * n / out[s] for s, t, n in flows if t == h) for h in hosts}
+        return rank
+
+    every, good, bad = walks(set(hosts)), walks(trusted), walks(blocked)
+    table = spark.createDataFrame([(*f, way) for f in flows for way in (True, False)], "source string, target string, links double, forward boolean")
+    seeds = spark.createDataFrame([(h, float(h in trusted), float(h in blocked)) for h in hosts], "host string, trusted double, blocked double")
+    for r in propagate(table, seeds, tolerance=1e-9).collect():
+        assert abs(r.trust - good[r.host] / every[r.host]) < 1e-6 and abs(r.distrust - bad[r.host] / every[r.host]) < 1e-6
+
+    rules = spark.createDataFrame([("block", f"s{k}.home.net", "/") for k in range(9)], "verdict string, host string, path string")
+    rows = [(k, f"http://s{k}.home.net/", "", "") for k in range(10)] + [(10, "http://home.net/", "", "")]
+    assert {r.page_id for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect() if r.verdict == "allow"} == {9, 10}
+    assert judge_urls(spark.createDataFrame([], PAGES), rules).collect() == []
