@@ -49,8 +49,8 @@ def _apply(tree: Tree | float, x: np.ndarray) -> np.ndarray:
 
 def fit(features: np.ndarray, good: np.ndarray, bad: np.ndarray, precision: float, rounds: int = 20, depth: int = 2, rate: float = 0.4) -> Model:
     """Trees for the log-odds of ``good`` against ``bad``, two counts for each row of ``features``,
-    and the lowest threshold at which ``precision`` of what is selected is good (smoothed by one bad
-    case).  Without good or without bad cases nothing can be told apart and nothing is selected."""
+    and the lowest threshold at which ``precision`` of what is selected is good (smoothed by a fifth of a
+    bad case, so that 20 good ones can reach 0.99).  Without good or without bad cases nothing can be told apart and nothing is selected."""
     if not good.sum() or not bad.sum():
         return Model(0.0, (), float("inf"))
     start = float(np.log(good.sum() / bad.sum()))
@@ -65,7 +65,7 @@ def fit(features: np.ndarray, good: np.ndarray, bad: np.ndarray, precision: floa
     threshold = float("inf")
     for s in np.unique(score)[::-1]:
         chosen = score >= s
-        if good[chosen].sum() >= precision * (good[chosen].sum() + bad[chosen].sum() + 1):
+        if good[chosen].sum() >= precision * (good[chosen].sum() + bad[chosen].sum() + 0.2):
             threshold = float(s) - 1e-9
     return Model(start, tuple(trees), threshold)
 

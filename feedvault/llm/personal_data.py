@@ -1,7 +1,7 @@
 r"""Find and redact personal data with SQL functions only.
 
 Two kinds of generator propose spans.  Strict patterns with a check (digits, octets, Luhn) give the
-spans that always stay.  Looser ones propose local phone numbers and written-out mail addresses;
+spans that always stay.  Looser ones propose local phone numbers (American, French and German forms) and written-out mail addresses;
 boosted trees decide on those by kind, format and context.  They learn what real spans look like from
 the strict patterns' own matches: those that pass their check against those that fail it.
 """
@@ -18,6 +18,7 @@ from feedvault.llm import boosting
 from feedvault.llm.work import written
 
 KINDS = ("email", "ip", "card", "phone")
+FOUND = (*KINDS, "key")  # access keys, by the name that a text gives them
 _LOCAL = "A-Za-z0-9._%+-"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Possessive repeats (++) never give characters back.  Nothing after them could use any, so matches
@@ -27,13 +28,14 @@ STRICT = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    "key": r"""(?<=(?i:key|token|secret|password)["']{0,1} {0,1}[=:] {0,1}["']{0,1})[A-Za-z0-9_+/.-]{16,}+""",
 }
 LOOSE = {
     "email": rf"(?<![{_LOCAL}])[{_LOCAL}]{{1,64}}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{{1,63}}+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
-    "phone": r"(?<![0-9+.]|[0-9][ ()-]|\+[0-9 ().-]{1,12})(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ -]?[0-9]|\.[0-9])",
+    "phone": r"(?<![0-9+.]|[0-9][ ()-]|\+[0-9 ().-]{1,12})(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}|0[0-9]{2,4}[ /-][0-9]{6,8})(?![ -]?[0-9]|\.[0-9])",
 }
 # What a text must hold for a pattern to be tried.
-_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){5}", "phone": r"\+[0-9]"}
+_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){5}", "phone": r"\+[0-9]", "key": r"""[=:] ?["']?[A-Za-z0-9_+/.-]{16}"""}
 _CUES = r"(?i)(?:phone|tel|call|mobil|card|carte|karte|visa|mail|contact|kontakt|address|adress|server|host)[^\n]{0,12}$"
 # Digits count up to 9 and marks are only there or not: a local number has fewer of both than the
 # same number with its country code, from which the trees learn.
@@ -66,6 +68,8 @@ def _good(kind: str, value: Column) -> Column:
         return value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
     if kind == "card":
         return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+    if kind == "key":
+        return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
@@ -93,13 +97,13 @@ def _candidates(text: Column, kind: str, strict: bool) -> Column:
         return _let(_running_sums(widths), lambda ends: F.transform(found, lambda m, i: span(text, m, F.get(ends, i))))
 
     none = F.array().cast(f"array<{_SPAN}>")
-    hit = text.rlike(_NEEDS[kind] if strict else r"[(\[]at[)\]]" if kind == "email" else "[0-9]{3}[ .-][0-9]{4}")
+    hit = text.rlike(_NEEDS[kind] if strict else r"[(\[]at[)\]]" if kind == "email" else "[0-9]{3}[ .-][0-9]{4}|0[1-9][ .-][0-9]{2}[ .-]|0[0-9]{2,4}[ /-][0-9]{6}")
     found = _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) > 0, placed(text, m)).otherwise(none))
     return F.when(hit, found.cast(f"array<{_SPAN}>")).otherwise(none)
 
 
 def _order(span: Column) -> Column:
-    return F.create_map(*[F.lit(x) for k, kind in enumerate(KINDS) for x in (kind, k)])[span["kind"]]
+    return F.create_map(*[F.lit(x) for k, kind in enumerate(FOUND) for x in (kind, k)])[span["kind"]]
 
 
 def _features(span: Column) -> list[Column]:
@@ -119,7 +123,7 @@ def _examples(scanned: DataFrame) -> DataFrame:
 
 
 def _fitted(scanned: DataFrame, precision: float) -> boosting.Model:
-    """The trees, from the strict matches of all texts counted by features: at most 4 x 10 x 2 x 7 x 8
+    """The trees, from the strict matches of all texts counted by features: at most 5 x 10 x 2 x 7 x 8
     combinations reach the driver."""
     features = [f.alias(name) for f, name in zip(_features(F.col("c")), ("kind", *_FEATURES))]
     counted = _examples(scanned).groupBy(*features).agg(F.count_if("c.good").alias("good"), F.count_if(~F.col("c.good")).alias("bad"))
@@ -130,7 +134,7 @@ def _fitted(scanned: DataFrame, precision: float) -> boosting.Model:
 
 def find_personal_data(docs: DataFrame, precision: float = 0.99, keep: str | None = None, text_col: str = "text") -> DataFrame:
     """``row`` (a struct of all columns of ``docs``, or column ``keep`` alone) and ``spans``: kind,
-    start, end (code points, end exclusive) and strict, ordered by kind as in ``KINDS``, then start.
+    start, end (code points, end exclusive) and strict, ordered by kind as in ``FOUND``, then start.
 
     Strict matches of a kind never overlap each other; those that fail their check are dropped.  A
     looser match is added where the boosted trees select it at ``precision``.  A null or empty text
@@ -138,7 +142,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.99, keep: str | Non
     """
     row = F.struct(*[F.col(f"`{c}`") for c in ([keep] if keep else docs.columns)])
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    generators = [(k, True) for k in KINDS] + [(k, False) for k in LOOSE]
+    generators = [(k, True) for k in FOUND] + [(k, False) for k in LOOSE]
     scanned = written(docs.select(row.alias("row"), F.concat(*[_candidates(text, k, s) for k, s in generators]).alias("candidates")), "personal")
     model = _fitted(scanned, precision)
     chosen = F.filter("candidates", lambda c: c["good"] | ~c["strict"] & boosting.selected(model, _features(c)))
@@ -167,7 +171,7 @@ def redact(docs: DataFrame, precision: float = 0.99, text_col: str = "text") ->
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), keep="doc_id")
-    base = F.filter("spans", lambda s: s["strict"])
-    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["strict"] & (s["kind"] != "key"))
+    count = lambda kind, among=base: F.size(F.filter(among, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select(F.col("row.doc_id").alias("doc_id"), *map(count, KINDS), F.sha2(places(base), 256).alias("base_sha256"), places("spans").alias("spans"))
+    return found.select(F.col("row.doc_id").alias("doc_id"), *map(count, KINDS), F.sha2(places(base), 256).alias("base_sha256"), places("spans").alias("spans"), count("key", F.col("spans")))

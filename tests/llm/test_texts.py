@@ -121,3 +121,16 @@ def test_short_texts_with_half_replaced_stay_alike(spark):
     made = fingerprints(spark.createDataFrame(rows, "doc_id long, a string, b string, c string"), ["a", "b", "c"])
     near = made.select(containment("a", "b").alias("edited"), containment("a", "c").alias("other")).collect()
     assert sum(r.edited > 0.2 for r in near) >= 190 and max(r.other for r in near) < 0.2
+
+
+def test_small_corpora_keys_and_national_numbers(spark):
+    rng = random.Random(16)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    # All numbers, addresses and keys are made up for the test.
+    known = [f"write to joe{k}@mail.example or +1 ({digits(3)}) {digits(3)}-{digits(4)}, order {digits(10)}" for k in range(30)]
+    cases = {"call 743-555-3824 now": "call <phone> now", "tel 01 99 00 12 34.": "tel <phone>.", "Telefon 030/12345678": "Telefon <phone>", "ask jane [at] mail [dot] example": "ask <email>",
+             'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" and': 'token = "<key>" and', "API_KEY: abcdefgh12345678": "API_KEY: <key>",
+             "key: averyverylongwordwithoutdigits": None, "order 1234567890": None, "in 1999 2001 1998": None, "version 1.2.3-4567": None}
+    docs = [(k, t, "x") for k, t in enumerate([*known, *cases])]
+    got = {r.doc_id: r.text for r in redact(spark.createDataFrame(docs, DOCS)).collect()}
+    assert [got[30 + k] for k in range(len(cases))] == [want or text for text, want in cases.items()]
