@@ -220,6 +220,7 @@ def _scanner(files: list[str], window: int, clean: bool):
                 if clean:
                     found["text"] = pa.array([_without(t.as_py(), s) if s else t.as_py() for t, s in zip(b.column(0), own_spans)], pa.string())
                 yield pa.RecordBatch.from_pydict(found)
+        _automaton.cache_clear()  # the process goes on to other tasks
 
     return scan
 

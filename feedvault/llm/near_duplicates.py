@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedvault.llm.groups import groups, labelled
 from feedvault.llm.shingles import band_keys, shingle_set, super_min_hash
-from feedvault.llm.work import written
+from feedvault.llm.work import portions, written
 
 BANDS, ROWS = 20, 4  # a pair at similarity 0.85 shares no band once in two million cases
 
@@ -22,7 +22,7 @@ MOST_PAIRS, CENTRES = 64, 10  # pairs a node that are compared at once; centres
 
 def _signatures(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in portions(batches):
             sizes, keys, bands = [], [], []
             for text in b.column(1):
                 found = shingle_set(text.as_py(), words)
@@ -39,7 +39,7 @@ def _signatures(words: int):
 
 def _sets(words: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in portions(batches):
             sets = [shingle_set(t.as_py(), words).view(np.int64) for t in b.column(1)]
             yield pa.RecordBatch.from_pydict({"doc": b.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 

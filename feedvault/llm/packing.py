@@ -93,7 +93,7 @@ def _packer(path: str, end_id: int, size: int):
             return made
 
         for b in batches:
-            for doc, ids in zip(b.column(0).to_pylist(), encoder.encode(b.column(1))):
+            for doc, ids in zip(b.column(0).to_pylist(), encoder.encode(b.column(1), slice_bytes=4_000_000)):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 whole = len(ids) // size * size
                 for start in range(0, whole, size):

@@ -45,14 +45,15 @@ class WordTokenizer:
         self.remember = remember
         self.words: dict[str, bytes] = {} if self.space else {"\n": b""}
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text in turn, as unsigned 32-bit integers; a null text has none."""
+    def encode(self, texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[np.ndarray]:
+        """The ids of each text in turn, as unsigned 32-bit integers; a null text has none.  About
+        ``slice_bytes`` of texts are encoded at once."""
         texts = pc.fill_null(texts, "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(texts):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, "right")))
             yield from self._encode(texts.slice(start, stop - start))
             start = stop
 

@@ -48,6 +48,13 @@ def block(path: str, columns: list[str] | None = None) -> dict:
     return {c: table[c].combine_chunks()[0] for c in table.column_names} if len(table) else {}
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that results of their size stay small in memory."""
+    for b in batches:
+        for at in range(0, b.num_rows, rows):
+            yield b.slice(at, rows)
+
+
 def computed(text: Column, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str) -> Column:
     """A struct of ``fields`` that ``make`` computes from batches with ``text`` alone, row by row.
 
@@ -55,7 +62,7 @@ def computed(text: Column, make: Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     @F.arrow_udf(f"struct<{fields}>")
     def column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for b in make(pa.RecordBatch.from_arrays([t], ["text"]) for t in texts):
+        for b in make(portions(pa.RecordBatch.from_arrays([t], ["text"]) for t in texts)):
             yield b.to_struct_array()
 
     return column.asNondeterministic()(text.cast("string"))  # so that no filter computes it again
