@@ -208,13 +208,13 @@ def forced_refresh(feed: Feed, store: st.Store, root: str, run_ts) -> DataFrame:
     fork_root = f"{root}/forced/{uuid.uuid4().hex}"
     folder = st.new_attempt(fork_root)
     emptied = store.with_paths({"last_update": st.write_table(st.empty_table(spark, "last_update"), "last_update", folder)})
-    after = emptied
+    after, outcome = emptied, "failed"
     if newest is not None:
         plan = rf.make_plan(feed)
         load, _, ok = rf.stage_delivery(feed, plan, newest.snap_id, emptied, fork_root, run_ts=run_ts)
         if ok:
-            after = rf.publish(load, fork_root)
-    st.append_log(spark, fork_root, [(newest.snap_id if newest else 0, run_ts, "run", "applied", after.paths, None)])
+            after, outcome = rf.publish(load, fork_root), "applied"
+    st.append_log(spark, fork_root, [(newest.snap_id if newest else 0, run_ts, "run", outcome, after.paths, None)])
     parts = []
     for t in catalog.CORE_TABLES:
         cols = [c for c in catalog.spec(t).column_names]
