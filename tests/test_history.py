@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedvault import jobs
+from feedvault.catalog import CORE_TABLES
 from feedvault.plans.history import clustered_write
 from tests.brute_replay import COLUMNS, Feed, replay
 from tests.compare import norm
@@ -130,7 +131,7 @@ def test_lookups(spark, folder):
         want.append((r["datasheet_id"], r["line"], r["line_in_wargear"], r["name"], r["range"], r["type"],
                      r["a"], r["bs_ws"], r["s"], r["ap"], r["d"], pos))
     assert got(jobs.wargear_profile(spark, folder)) == sorted(norm(w) for w in want)
-    counts = [(t, len(store[t])) for t in COLUMNS]
+    counts = [(t, len(store[t])) for t in CORE_TABLES]
     assert got(jobs.table_counts(spark, folder)) == sorted(norm(c) for c in counts)
 
 
@@ -200,7 +201,7 @@ def test_forced_refresh(spark, data_root):
     applied = [x for x in h if x[2] == "applied"]
     newest_markers = {x["last_update"] for x in Feed(folder).rows("feed_versions", applied[-1][0])}
     rows = {r.table_name: r for r in jobs.forced_refresh(spark, folder).collect()}
-    assert set(rows) == set(COLUMNS)
+    assert set(rows) == set(CORE_TABLES)
     for t, r in rows.items():
         assert r.rows_changed == 0
         assert r.rows_before == len(store[t])
