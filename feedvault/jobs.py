@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedvault import catalog
 from feedvault.operators import integrity
 from feedvault.operators.dedup import keep_last
-from feedvault.plans import audit, changes, history, lookups, upkeep
+from feedvault.plans import audit, changes, history, indexes, lookups, search, upkeep
 from feedvault.plans import refresh as rf
 from feedvault.plans import store as st
 from feedvault.session import store_root_for
@@ -40,16 +40,17 @@ _REPLAYED: dict[str, Replay] = {}
 _REPLAY_LOCK = threading.Lock()
 
 
-def replay(spark: SparkSession, feed_dir: str, full: bool = False) -> Replay:
+def replay(spark: SparkSession, feed_dir: str, full: bool = False, salvage: bool = False) -> Replay:
     """The store the refresh leaves after replaying every delivery of the feed.  One writer
     per store: jobs started from several threads wait for the same replay.  Deliveries that
-    landed since the last call are applied on top of it."""
-    root = store_root_for(spark, feed_dir) + ("-full" if full else "")
+    landed since the last call are applied on top of it.  With ``salvage`` it is a store of its own,
+    whose deliveries were applied without their faulty rows."""
+    root = store_root_for(spark, feed_dir) + ("-full" if full else "") + ("-salvaged" if salvage else "")
     with _REPLAY_LOCK:
         feed = read_feed(spark, feed_dir, full)
         landed = frozenset(r.snap_id for r in feed.manifest())
         if root not in _REPLAYED or not landed <= _REPLAYED[root].deliveries:
-            rf.refresh(spark, feed_dir, root, full=full, log_changes=full)
+            rf.refresh(spark, feed_dir, root, full=full, log_changes=full and not salvage, indexed=full, salvage=salvage)
             _REPLAYED[root] = Replay(feed, root, st.open_store(spark, root), landed)
         return _REPLAYED[root]
 
@@ -243,6 +244,22 @@ def points_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return changes.points_changes(spark, replay(spark, feed_dir, full=True).root)
 
 
+def lookup_indexes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The indexes of the store of all files: each stored row's key under its value in every indexed column."""
+    return indexes.indexed_values(replay(spark, feed_dir, full=True).store)
+
+
+def search_index(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which words the stored rules text holds, in which rows and how often."""
+    r = replay(spark, feed_dir, full=True)
+    return search.write_search_index(r.store, r.root)
+
+
+def salvage_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Replay every delivery of all nineteen files without their faulty rows; the rows set aside, with the reason."""
+    return rf.write_set_aside(spark, replay(spark, feed_dir, full=True, salvage=True).root)
+
+
 def detachment_cards(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One nested card per faction and detachment: its abilities, enhancements and stratagems."""
     return lookups.detachment_cards(replay(spark, feed_dir, full=True).store)

@@ -62,7 +62,7 @@ def _key_columns(table: str) -> tuple[Column, tuple[Column, ...]]:
 
 
 @lru_cache(maxsize=None)
-def _problems(table: str) -> Column:
+def row_problems(table: str) -> Column:
     """The non-NULL problems of a candidate row as an array; built once per table, since the
     expression depends only on the table's spec."""
     return F.filter(F.array(*_problem_items(catalog.spec(table))), lambda x: x["problem"].isNotNull())
@@ -104,7 +104,7 @@ def column_violations(load: DeliveryLoad) -> DataFrame:
     aggregation: (snap_id, check, table_name, column_name, value, problem, rows)."""
     parts = []
     for name, t in load.tables.items():
-        parts.append(t.candidates.select(F.lit(name).alias("table_name"), F.explode(_problems(name)).alias("p")))
+        parts.append(t.candidates.select(F.lit(name).alias("table_name"), F.explode(row_problems(name)).alias("p")))
     schema = "snap_id bigint, check string, table_name string, column_name string, value string, problem string, rows bigint"
     if not parts:
         return load.before.spark.createDataFrame([], schema)

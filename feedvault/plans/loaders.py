@@ -90,8 +90,8 @@ def _flag(ids: DataFrame, name: str) -> DataFrame:
     return ids.select(F.col("id").alias(f"_{name}_id"), F.lit(True).alias(f"_{name}_ok"))
 
 
-def _keep_last(df: DataFrame, key: tuple[str, ...], eligible: Column) -> DataFrame:
-    """Tag 'superseded' on each eligible row that a later eligible row with the same key follows.
+def keep_last_row(df: DataFrame, key: tuple[str, ...], eligible: Column, label: str = "superseded") -> DataFrame:
+    """Tag ``label`` on each eligible row that a later eligible row with the same key follows.
 
     The last row number per key is a grouped max (combined map-side, so a key holding a
     large share of the rows shrinks before the shuffle), joined back null-safely: NULL key
@@ -102,7 +102,7 @@ def _keep_last(df: DataFrame, key: tuple[str, ...], eligible: Column) -> DataFra
     last = last.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "_last_row_no")
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cols]
     j = df.join(last, cond, "left").drop(*[f"_k_{c}" for c in cols])
-    superseded = F.when(eligible & (F.col("row_no") < F.col("_last_row_no")), F.lit("superseded"))
+    superseded = F.when(eligible & (F.col("row_no") < F.col("_last_row_no")), F.lit(label))
     return j.withColumn("reason", F.coalesce(F.col("reason"), superseded)).drop("_last_row_no")
 
 
@@ -153,7 +153,7 @@ class DeliveryLoad:
 def _load_parent(s: TableSpec, rows: DataFrame, header: list[str]) -> TableLoad:
     p = prepare(s, rows, header).withColumn("reason", F.lit(None).cast("string"))
     if s.dedup_key:
-        p = _keep_last(p, s.dedup_key, F.lit(True))
+        p = keep_last_row(p, s.dedup_key, F.lit(True))
     return TableLoad(s, p)
 
 
@@ -183,7 +183,7 @@ def _load_child(s: TableSpec, rows: DataFrame, header: list[str], load: Delivery
         reason = reason.when(missing, F.lit(label))
     p = p.withColumn("reason", reason)
     if s.dedup_key:
-        p = _keep_last(p, s.dedup_key, F.col("reason").isNull())
+        p = keep_last_row(p, s.dedup_key, F.col("reason").isNull())
     keep = ["snap_id", "row_no", *s.column_names, *[raw_name(c) for c in s.typed("int")], "reason"]
     return TableLoad(s, p.select(*keep, ds_ok.alias("_in_scope")), scope)
 

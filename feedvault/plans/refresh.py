@@ -34,7 +34,9 @@ from feedvault.functions import casts
 from feedvault.operators import integrity
 from feedvault.plans import store as st
 from feedvault.plans.changes import write_changes
+from feedvault.plans.indexes import write_indexes
 from feedvault.plans.loaders import DeliveryLoad, load_delivery, load_parents
+from feedvault.plans.salvage import FAULTS, salvage_delivery
 from feedvault.sources.feed import Feed, path_exists, read_feed
 
 REPORT_SCHEMA = "snap_id bigint, version timestamp_ntz, decision string, outcome string"
@@ -163,27 +165,44 @@ def write_quarantine(spark: SparkSession, root: str, folders: list[str]) -> Data
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
-def publish(load: DeliveryLoad, root: str) -> st.Store:
-    """Write every table the delivery changed to a fresh folder, the marker last."""
+def write_set_aside(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rows that a salvaging refresh set aside from its applied deliveries as a quarantine
+    table; read it back: snap_id, file_name, row_no and reason."""
+    path = f"{root}/quarantine/{uuid.uuid4().hex}"
+    folders = [e.staged for e in st.log_entries(spark, root) if e.outcome == "applied"]
+    files = F.create_map(*[F.lit(v) for s in catalog.SPECS for v in (s.name, s.file_name)])
+    rows = rejected(spark, folders).where(F.col("reason").isin(*FAULTS))
+    rows.select("snap_id", files[F.col("table_name")].alias("file_name"), "row_no", "reason").write.parquet(path)
+    return spark.read.schema("snap_id bigint, file_name string, row_no bigint, reason string").parquet(path)
+
+
+def publish(load: DeliveryLoad, root: str, indexed: bool = False) -> st.Store:
+    """Write every table the delivery changed to a fresh folder, the marker last.  With ``indexed``,
+    child tables are laid out in order of their key, and the written tables get their indexes."""
     folder = st.new_attempt(root)
     changed = [t for t in load.tables if t != "last_update"]
     with ThreadPoolExecutor(max_workers=max(1, len(changed))) as pool:
-        futures = {t: pool.submit(st.write_table, load.after(t), t, folder) for t in changed}
+        futures = {t: pool.submit(st.write_table, load.after(t), t, folder, indexed) for t in changed}
         paths = {t: f.result() for t, f in futures.items()}
     if "last_update" in load.tables:
         paths["last_update"] = st.write_table(load.after("last_update"), "last_update", folder)
-    return load.before.with_paths(paths)
+    after = load.before.with_paths(paths)
+    if indexed:
+        write_indexes(after, load.before)
+    return after
 
 
 def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | None = None, full: bool = False,
-            log_changes: bool = False) -> DataFrame:
+            log_changes: bool = False, indexed: bool = False, salvage: bool = False) -> DataFrame:
     """Replay every delivery of the feed at ``feed_dir`` not yet handled by the store at ``root``.
 
     Returns one row per handled delivery: snap_id, version, decision, outcome.  ``stop_after``
     stops the loop after that many deliveries, as a stopped job would.  While one delivery
     is validated and published, the next one's parent rows are already being staged.  With
     ``full`` the files that ``further_files`` lists are loaded and validated too.  With
-    ``log_changes`` every changed row is logged with its delivery (see ``changes``).
+    ``log_changes`` every changed row is logged with its delivery (see ``changes``), with
+    ``indexed`` the tables can be searched by their indexes (see ``indexes``), and with ``salvage``
+    faulty rows are set aside instead of failing their delivery (see ``salvage``).
     """
     feed = read_feed(spark, feed_dir, full)
     store = st.create_store(spark, root)
@@ -198,10 +217,10 @@ def refresh(spark: SparkSession, feed_dir: str, root: str, stop_after: int | Non
     with ThreadPoolExecutor(max_workers=1) as ahead:
         staged = {}
         for i, k in enumerate(todo):
-            if i + 1 < len(todo):
+            if i + 1 < len(todo) and not salvage:
                 staged[todo[i + 1]] = ahead.submit(stage_parents, feed, plan, todo[i + 1], stored, root)
             first = staged.pop(k, None)
-            store, stored_max = apply_delivery(feed, plan, k, store, stored_max, root, first, log_changes)
+            store, stored_max = apply_delivery(feed, plan, k, store, stored_max, root, first, log_changes, indexed, salvage)
     return report(spark, root)
 
 
@@ -237,17 +256,23 @@ def _validate(load: DeliveryLoad, plan: Plan, k: int, folder: str) -> bool:
     return plan.has_marker(k) and found.get["n"] == 0
 
 
-def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, parents=None):
+def stage_and_publish(feed: Feed, plan: Plan, k: int, store: st.Store, root: str, parents=None, indexed: bool = False, salvage: bool = False):
     """Stage one delivery, validate it, and only then write its next tables.  Returns the staged
     folder and the next store, or None where a check fails."""
-    folder, staged = parents if parents is not None else stage_parents(feed, plan, k, set(store.paths), root)
-    load = load_delivery(feed, k, store, plan.version.get(k), plan.delivered.get(k, set()), stage=folder, parents=staged)
+    version, delivered = plan.version.get(k), plan.delivered.get(k, set())
+    if salvage:
+        folder = stage_folder(root, k)
+        load = salvage_delivery(feed, k, store, version, delivered, folder)
+    else:
+        folder, staged = parents if parents is not None else stage_parents(feed, plan, k, set(store.paths), root)
+        load = load_delivery(feed, k, store, version, delivered, stage=folder, parents=staged)
     if not _validate(load, plan, k, folder):
         return folder, None
-    return folder, publish(load, root)
+    return folder, publish(load, root, indexed)
 
 
-def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str, parents=None, log_changes: bool = False):
+def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max, root: str, parents=None, log_changes: bool = False,
+                    indexed: bool = False, salvage: bool = False):
     """Gate, load, validate and publish one delivery; return the store and newest version after it.
 
     ``parents`` is a future of the delivery's parent loads staged ahead (see ``refresh``)."""
@@ -257,7 +282,7 @@ def apply_delivery(feed: Feed, plan: Plan, k: int, store: st.Store, stored_max,
     if decision == "skip":
         st.append_log(spark, root, [(k, version, "skip", "skipped", store.paths, None)])
         return store, stored_max
-    folder, published = stage_and_publish(feed, plan, k, store, root, parents.result() if parents else None)
+    folder, published = stage_and_publish(feed, plan, k, store, root, parents.result() if parents else None, indexed, salvage)
     if published is None:
         st.append_log(spark, root, [(k, version, "run", "failed", store.paths, folder)])
         return store, stored_max

@@ -58,11 +58,14 @@ def new_attempt(root: str) -> str:
     return f"{root}/tables/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, name: str, folder: str) -> str:
-    """Write one stored table in its declared column order and types; return its path."""
+def write_table(df: DataFrame, name: str, folder: str, by_key: bool = False) -> str:
+    """Write one stored table in its declared column order and types; return its path.  With ``by_key``
+    the files of a child table hold successive ranges of its key, for lookups by datasheet."""
     s = catalog.spec(name)
     path = f"{folder}/{name}"
     typed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in s.schema.fields])
+    if by_key and s.kind == "child":
+        typed = typed.repartitionByRange(*s.key).sortWithinPartitions(*s.key)
     typed.write.mode("errorifexists").parquet(path)
     return path
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedvault import catalog
 from feedvault.plans import store as st
+from feedvault.plans.indexes import write_indexes
 from feedvault.sources.feed import Feed
 
 
@@ -73,6 +74,7 @@ def prune_store(feed: Feed, from_root: str, root: str) -> DataFrame:
     pruned = store.with_paths({t: st.write_table(kept, t, folder) for t, (kept, _) in parts.items() if t in store.paths})
     if not broken_references(pruned, list(parts)).isEmpty():
         raise ValueError("a reference would lose its parent; nothing was published")
+    write_indexes(pruned, store)
     now = republish(spark, [*entries[:-1], replace(entries[-1], tables=pruned.paths)], root)
     tag = lambda df, t, gone: df.select(F.lit(t).alias("table_name"), F.lit(gone).alias("gone"))
     rows = [tag(now.table(t), t, 0) for t in catalog.BY_NAME] + [tag(deleted, t, 1) for t, (_, deleted) in parts.items()]

@@ -182,9 +182,31 @@ def keep_last(rows, key):
     return [r for r in rows if last[tuple(r[k] for k in key)] == r["row_no"]]
 
 
-def candidates(feed, k, store, tags=None):
+def without_faults(table, rows, out, store, aside):
+    """The rows that break no constraint; the others go to ``aside`` as (table, row_no, reason)."""
+    if table == "last_update":
+        return rows
+    sound = []
+    for r in rows:
+        long = any(r[c] is not None and len(r[c].rstrip(" ")) > n for c, n in LIMITS.get(table, {}).items())
+        big = any(c in COLUMNS[table] and r[c] is not None and not -2**31 <= r[c] < 2**31 for c in ("line", "line_in_wargear"))
+        orphan = any(r[c] is not None and (r[c],) not in set(store[p]) | {(q["id"],) for q in out.get(p, [])} for t, c, p in FKS if t == table)
+        if any(r[c] is None for c in REQUIRED[table]):
+            aside.append((table, r["row_no"], "missing value"))
+        elif long or big or r.get("_impossible"):
+            aside.append((table, r["row_no"], "outside domain"))
+        elif orphan:
+            aside.append((table, r["row_no"], "unknown reference"))
+        else:
+            sound.append(r)
+    kept = keep_last(sound, KEYS[table])
+    aside += [(table, r["row_no"], "repeated key") for r in sound if r not in kept]
+    return kept
+
+
+def candidates(feed, k, store, tags=None, aside=None):
     """(rows to write per table, scope per child table); ``tags`` collects each input row's
-    drop reason per table as {row_no: reason or None}."""
+    drop reason per table as {row_no: reason or None}.  With ``aside`` faulty rows are set aside there."""
     out, scope = {}, {}
     tags = {} if tags is None else tags
     for table, landed, file in feed.parents:
@@ -216,7 +238,7 @@ def candidates(feed, k, store, tags=None):
                 if r["row_no"] not in kept_nos:
                     tags[table][r["row_no"]] = "superseded"
             rows = kept
-        out[table] = rows
+        out[table] = rows if aside is None else without_faults(table, rows, out, store, aside)
     ds_ids = set(store["datasheets"]) | {(r["id"],) for r in out.get("datasheets", [])}
     ab_ids = set(store["abilities"]) | {(r["id"],) for r in out.get("abilities", [])}
     for table, landed, file in feed.children:
@@ -272,7 +294,7 @@ def candidates(feed, k, store, tags=None):
                 if r["row_no"] not in last_nos:
                     tag[r["row_no"]] = "superseded"
             kept = last
-        out[table] = kept
+        out[table] = kept if aside is None else without_faults(table, kept, out, store, aside)
     return out, scope
 
 
@@ -304,11 +326,12 @@ def violations(out, store):
     return bad
 
 
-def replay(folder, history=None, full=False):
+def replay(folder, history=None, full=False, salvaged=None):
     """(report rows, store) where store maps table -> {key: row dict with date_imported}.
 
     ``history``, when given, collects (snap_id, version, outcome, tags, store after) per run
-    delivery; with ``full`` all nineteen files are replayed."""
+    delivery; with ``full`` all nineteen files are replayed.  With ``salvaged`` faulty rows are set aside
+    there as (snap_id, table, row_no, reason) instead of failing their delivery."""
     feed = Feed(folder, full)
     store = {t: {} for t in COLUMNS}
     report = []
@@ -321,7 +344,8 @@ def replay(folder, history=None, full=False):
             report.append((k, version, "skip", "skipped"))
             continue
         tags = {}
-        out, scope = candidates(feed, k, store, tags)
+        aside = None if salvaged is None else []
+        out, scope = candidates(feed, k, store, tags, aside)
         if not markers or violations(out, store):
             report.append((k, version, "run", "failed"))
             if history is not None:
@@ -341,6 +365,8 @@ def replay(folder, history=None, full=False):
                     first = store[table].get(key, {}).get("date_imported", version)
                     store[table][key] = {**{c: r[c] for c in cols}, "date_imported": first}
         report.append((k, version, "run", "applied"))
+        if salvaged is not None:
+            salvaged += [(k, *row) for row in aside]
         if history is not None:
             history.append((k, version, "applied", tags, store, out))
     return report, store
