@@ -50,7 +50,7 @@ def replay(spark: SparkSession, feed_dir: str, full: bool = False, salvage: bool
         feed = read_feed(spark, feed_dir, full)
         landed = frozenset(r.snap_id for r in feed.manifest())
         if root not in _REPLAYED or not landed <= _REPLAYED[root].deliveries:
-            rf.refresh(spark, feed_dir, root, full=full, log_changes=full and not salvage, indexed=full, salvage=salvage)
+            rf.refresh(spark, feed_dir, root, full=full, log_changes=full and not salvage, indexed=full and not salvage, salvage=salvage)
             _REPLAYED[root] = Replay(feed, root, st.open_store(spark, root), landed)
         return _REPLAYED[root]
 

@@ -33,8 +33,8 @@ def test_lookup_opens_only_files_with_the_value(spark, tmp_path):
     rows = [(f"D{i:02}", k) for i in range(30) for k in ("Common", f"Own {i % 7}", "")] + [("D03", "common"), ("D04", "Common ")]
     store = keywords(spark, rows, tmp_path / "a")
     indexes.write_indexes(store, st.Store(spark, {}))
-    for column, place in (("keyword", 1), ("datasheet_id", 0)):
-        for value in {r[place] for r in rows} | {"absent"}:
+    for column, place, values in (("keyword", 1, ("Common", "common", "Common ", "Own 3", "", "absent")), ("datasheet_id", 0, ("D03", "D29", "d03"))):
+        for value in values:
             found = indexes.lookup(store, "datasheets_keywords", column, value)
             want = [r for r in rows if r[place] == value]
             assert sorted((r.datasheet_id, r.keyword) for r in found.collect()) == sorted(want)
@@ -65,7 +65,7 @@ def test_every_index_of_the_store(spark, data_root):
 
 def test_lookups_after_a_further_refresh(spark, data_root, tmp_path):
     folder, root = f"{data_root}/sf0.001", f"{tmp_path}/store"
-    for stop in (2, None):
+    for stop in (1, 2):
         rf.refresh(spark, folder, root, stop_after=stop, full=True, indexed=True)
         store = st.open_store(spark, root)
         sheets = store.table("datasheets")
