@@ -120,3 +120,21 @@ def test_salvaged_deliveries(spark, data_root, scale):
     for t, columns in COLUMNS.items():
         rows = [norm(tuple(row[c] for c in [*columns, "date_imported"])) for row in store[t].values()]
         assert collected(salvaged.store.table(t)) == sorted(rows, key=repr), t
+
+
+def test_ranges_follow_the_size_of_the_rows_not_the_shuffle_partitions(spark, tmp_path):
+    costs = spark.range(4000).select(F.col("id").cast("string").alias("datasheet_id"), F.lit(1).alias("line"), F.lit("").alias("description"),
+                                     F.lit("90").alias("cost"), F.lit(None).cast("timestamp_ntz").alias("date_imported"))
+    first = st.Store(spark, {"datasheets_models_cost": st.write_table(costs, "datasheets_models_cost", f"{tmp_path}/first")})
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        ranges = st.key_ranges(spark, list(first.paths.values()))
+        path = st.write_table(costs, "datasheets_models_cost", f"{tmp_path}/sorted", ranges)
+        indexes.write_indexes(st.Store(spark, {"datasheets_models_cost": path}), st.Store(spark, {}))
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert len(list((tmp_path / "sorted/datasheets_models_cost").glob("*.parquet"))) == 8
+    assert len(list((tmp_path / "sorted/indexes").rglob("*.parquet"))) == 8
