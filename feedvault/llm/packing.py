@@ -100,7 +100,7 @@ def _packer(path: str, end_id: int, size: int):
                     close([(size, doc, start, len(ids), ids[start : start + size])])
                 if whole < len(ids) and (full := bins.place((len(ids) - whole, doc, whole, len(ids), ids[whole:]))):
                     close(full)
-                if len(rows) >= 4000:
+                if len(rows) >= 500:
                     yield batch()
         for sequence in recut(bins.rest(), size):
             close(sequence)
