@@ -1,5 +1,6 @@
 """Keep-last, ranks, merges and deletes on small tables with odd rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedvault import catalog
@@ -8,6 +9,7 @@ from feedvault.operators.dedup import keep_last
 from feedvault.operators.integrity import has_problem, row_problems
 from feedvault.operators.merge import delete_by_keys, replace_children, upsert
 from feedvault.operators.ranking import position_within, rank_by_value
+from feedvault.plans.loaders import keep_last_row
 
 
 def test_keep_last_whole_row_and_null_keys(spark):
@@ -42,6 +44,35 @@ def test_upsert_overwrites_with_null_and_keeps_first_stamp(spark):
     assert got == {("1", None, "2025-01-01 00:00:00"), ("2", "keep", "2025-01-01 00:00:00"), ("3", "new", "2025-02-01 00:00:00")}
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Makes Spark join tables of a few thousand rows as it does large ones."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_superseded_rows_are_tagged_without_shuffling_whole_rows(spark, large_tables):
+    keys = F.when(F.col("id") < 4, F.lit("twice")).when(F.col("id") < 6, F.lit(None)).otherwise(F.col("id").cast("string"))
+    rows = spark.range(5000).select(F.lit(1).alias("snap_id"), F.col("id").alias("row_no"), keys.alias("key"), F.repeat(F.lit("x"), 50).alias("text"),
+                                    F.when(F.col("id") == 3, "orphan").alias("reason"))
+    tagged = keep_last_row(rows, ("key",), F.col("reason").isNull())
+    assert {r.row_no: r.reason for r in tagged.where("reason is not null").collect()} == {0: "superseded", 1: "superseded", 3: "orphan", 4: "superseded"}
+    assert tagged.count() == 5000 and tagged.columns == rows.columns
+    assert "Exchange hashpartitioning" not in plan_of(tagged)
+
+
+def test_superseded_only_by_a_row_with_the_same_key(spark):
+    rows = spark.createDataFrame([(1, 1, "a", None), (1, 1, "b", None), (1, 2, "a", None), (1, 2, "a", None)], "snap_id long, row_no long, key string, reason string")
+    got = sorted((r.row_no, r.key, r.reason or "") for r in keep_last_row(rows, ("key",), F.lit(True)).collect())
+    assert got == [(1, "a", "superseded"), (1, "b", ""), (2, "a", ""), (2, "a", "")]
+
+
 def test_replace_children_empties_scope(spark):
     stored = spark.createDataFrame([("D1", 1), ("D1", 2), ("D2", 1), ("D3", 1)], "datasheet_id string, line int")
     scope = spark.createDataFrame([("D1",), ("D2",)], "datasheet_id string")
