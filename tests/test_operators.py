@@ -73,6 +73,17 @@ def test_superseded_only_by_a_row_with_the_same_key(spark):
     assert got == [(1, "a", "superseded"), (1, "b", ""), (2, "a", ""), (2, "a", "")]
 
 
+def test_upsert_does_not_shuffle_replaced_rows(spark, large_tables):
+    stamp = lambda day: F.lit(f"2025-01-0{day} 00:00:00").cast("timestamp_ntz")
+    stored = spark.range(5000).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("v"), stamp(1).alias("date_imported"))
+    new = spark.range(3, 5002).select(F.col("id").cast("string").alias("id"), F.lit("new").alias("v"))
+    after = upsert(stored, new, ["id"], ["id", "v"], stamp(2))
+    counts = {(r.v, r.date_imported.day): r["count"] for r in after.groupBy("v", "date_imported").count().collect()}
+    assert counts == {("old", 1): 3, ("new", 1): 4997, ("new", 2): 2}
+    plan = plan_of(after)
+    assert "FullOuter" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_replace_children_empties_scope(spark):
     stored = spark.createDataFrame([("D1", 1), ("D1", 2), ("D2", 1), ("D3", 1)], "datasheet_id string, line int")
     scope = spark.createDataFrame([("D1",), ("D2",)], "datasheet_id string")
