@@ -1,5 +1,7 @@
 """Keep-last, ranks, merges and deletes on small tables with odd rows."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from feedvault import catalog
 from feedvault.functions.casts import int_value
 from feedvault.operators.dedup import keep_last
 from feedvault.operators.integrity import has_problem, row_problems
-from feedvault.operators.merge import delete_by_keys, replace_children, upsert
+from feedvault.operators.merge import delete_by_keys, replace_children, upsert, with_key
 from feedvault.operators.ranking import position_within, rank_by_value
-from feedvault.plans.loaders import keep_last_row
+from feedvault.plans.loaders import DeliveryLoad, keep_last_row, missing_parents
 
 
 def test_keep_last_whole_row_and_null_keys(spark):
@@ -84,6 +86,32 @@ def test_upsert_does_not_shuffle_replaced_rows(spark, large_tables):
     assert "FullOuter" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_upsert_shuffles_keys_only(spark, large_tables):
+    stamp = lambda day: F.lit(f"2025-01-0{day} 00:00:00").cast("timestamp_ntz")
+    stored = spark.range(5000).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("v"), stamp(1).alias("date_imported"))
+    new = spark.range(3, 5002).select(F.col("id").cast("string").alias("id"), F.lit("new").alias("v"))
+    plan = plan_of(upsert(stored, new, ["id"], ["id", "v"], stamp(2)))
+    assert "Exchange hashpartitioning" not in plan and "[0, string" not in plan
+
+
+def test_replace_children_shuffles_keys_only(spark, large_tables):
+    stored = spark.range(5000).select(F.when(F.col("id") > 0, (F.col("id") % 1000).cast("string")).alias("datasheet_id"), F.col("id").alias("line"))
+    scope = spark.range(3, 1000).select(F.col("id").cast("string").alias("datasheet_id"))
+    after = replace_children(stored, scope, stored.limit(0))
+    assert sorted(r.line for r in after.where("line < 1003").collect()) == [0, 1, 2, 1000, 1001, 1002]
+    plan = plan_of(after.where("line < 1003"))
+    assert "Exchange hashpartitioning" not in plan and "[0, string" not in plan
+
+
+def test_missing_parents_are_found_from_the_references(spark):
+    stored = SimpleNamespace(table=lambda name: spark.createDataFrame([("D1",), ("D2",)], "id string"))
+    links = spark.createDataFrame([("D1", "D2"), ("D3", "D1"), ("D2", None), ("D3", "D4")], "datasheet_id string, attached_datasheet_id string")
+    absent = missing_parents({"datasheets_leader": links}, DeliveryLoad(1, None, stored))
+    tagged = with_key(with_key(links, ["datasheet_id"], absent, "a"), ["attached_datasheet_id"], absent, "b")
+    got = {(r.datasheet_id, r.attached_datasheet_id): (r.a is not None, r.b is not None) for r in tagged.collect()}
+    assert got == {("D1", "D2"): (False, False), ("D3", "D1"): (True, False), ("D2", None): (False, True), ("D3", "D4"): (True, True)}
+
+
 def test_replace_children_empties_scope(spark):
     stored = spark.createDataFrame([("D1", 1), ("D1", 2), ("D2", 1), ("D3", 1)], "datasheet_id string, line int")
     scope = spark.createDataFrame([("D1",), ("D2",)], "datasheet_id string")
