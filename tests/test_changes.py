@@ -1,9 +1,12 @@
-"""The change log on small made-up tables."""
+"""The change log and the feed scan on small made-up tables."""
 
 from pyspark.sql import functions as F
 
+from feedvault import catalog
 from feedvault.plans import changes
 from feedvault.plans import store as st
+from feedvault.plans.refresh import scan_feed
+from feedvault.sources.feed import Feed
 
 
 def stored(spark, folder, rows, day):
@@ -24,3 +27,11 @@ def test_only_changed_rows_are_compared_whole(spark, tmp_path):
         "moved": ("updated", [("name", "x", None), ("link", None, "x")]),
         "linked": ("updated", [("link", "l", "m")]),
     }
+
+
+def test_feed_scan_sends_no_table_to_the_driver(spark):
+    files = spark.createDataFrame([(1, "Factions.csv", 200, "id|"), (1, "Source.csv", 404, "")], catalog.FEED_FILES_SCHEMA)
+    factions = spark.createDataFrame([(1, 1, "A")], "snap_id long, row_no long, id string")
+    scan = scan_feed(Feed(spark, "", False, {"feed_files": files, **{s.landed: factions if s.name == "factions" else None for s in catalog.SPECS}}))
+    assert sorted((r.file_name, r.state, r.rows) for r in scan.collect()) == [("Factions.csv", "read", 1), ("Source.csv", "unavailable", 0)]
+    assert "BroadcastExchange" not in scan._jdf.queryExecution().executedPlan().toString()
