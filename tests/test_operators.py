@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from feedvault import catalog
 from feedvault.functions.casts import int_value
 from feedvault.operators.dedup import keep_last
-from feedvault.operators.integrity import has_problem, row_problems
+from feedvault.operators.integrity import foreign_key_violations, has_problem, row_problems
 from feedvault.operators.merge import delete_by_keys, replace_children, upsert, with_key
 from feedvault.operators.ranking import position_within, rank_by_value
-from feedvault.plans.loaders import DeliveryLoad, keep_last_row, missing_parents
+from feedvault.plans.loaders import DeliveryLoad, TableLoad, keep_last_row, missing_parents
 
 
 def test_keep_last_whole_row_and_null_keys(spark):
@@ -112,6 +112,17 @@ def test_missing_parents_are_found_from_the_references(spark):
     assert got == {("D1", "D2"): (False, False), ("D3", "D1"): (True, False), ("D2", None): (False, True), ("D3", "D4"): (True, True)}
 
 
+def test_broken_references_take_one_grouping(spark):
+    stored = SimpleNamespace(spark=spark, table=lambda name: spark.createDataFrame([("S1",), ("D1",)], "id string"))
+    links = spark.createDataFrame([("D1", "S1", None), ("D1", "S9", None), ("D2", "S9", None), ("D2", None, None), ("D2", "S8", "orphan datasheet")],
+                                  "datasheet_id string, stratagem_id string, reason string")
+    load = DeliveryLoad(7, None, stored, {"datasheets_stratagems": TableLoad(catalog.spec("datasheets_stratagems"), links)})
+    found = foreign_key_violations(load)
+    assert [tuple(r) for r in found.collect()] == [(7, "datasheets_stratagems", "stratagem_id", "stratagems", "S9", 2)]
+    assert {tuple(r)[2:] for r in foreign_key_violations(load, include_filtered=True).collect()} == {("stratagem_id", "stratagems", "S9", 2), ("datasheet_id", "datasheets", "D2", 2)}
+    assert "Join" not in plan_of(found)
+
+
 def test_replace_children_empties_scope(spark):
     stored = spark.createDataFrame([("D1", 1), ("D1", 2), ("D2", 1), ("D3", 1)], "datasheet_id string, line int")
     scope = spark.createDataFrame([("D1",), ("D2",)], "datasheet_id string")
