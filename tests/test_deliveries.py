@@ -1,6 +1,7 @@
 """Deliveries that land later, files beyond the core eleven, and ranks beside further columns."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from feedvault import jobs
 from feedvault.functions import casts
 from feedvault.operators.ranking import position_within
+from feedvault.plans import refresh as rf
+from feedvault.plans import store as st
+from feedvault.plans.changes import change_feed
 from feedvault.sources.headers import conform_schema
 
 
@@ -61,3 +65,33 @@ def test_a_header_without_names_is_bound(spark):
     files = spark.createDataFrame([(1, "Factions.csv", 200, "|"), (1, "Source.csv", 404, None)], "snap_id long, file_name string, http_status int, header string")
     row, = conform_schema(files).collect()
     assert (row.unknown, row.absent, row.accepted) == ([], ["id", "link", "name"], True)
+
+
+def test_the_next_delivery_is_checked_while_the_changes_of_one_are_written(spark, tmp_path, monkeypatch):
+    folder, checked, seen = f"{tmp_path}/feed", threading.Event(), []
+    for k in (1, 2, 3):
+        deliver(spark, folder, k, f"00000000{k}")
+    validate, write_changes = rf._validate, rf.write_changes
+    monkeypatch.setattr(rf, "_validate", lambda load, plan, k, stage: (validate(load, plan, k, stage), k == 2 and checked.set())[0])
+    monkeypatch.setattr(rf, "write_changes", lambda before, after, k, root: (seen.append(checked.wait(60)), write_changes(before, after, k, root))[1])
+    assert [r.outcome for r in rf.refresh(spark, folder, f"{tmp_path}/store", log_changes=True).collect()] == ["applied"] * 3
+    assert seen == [True] * 3
+    changes = change_feed(spark, f"{tmp_path}/store").where("table_name = 'enhancements'").collect()
+    assert sorted((r.snap_id, r.key_values[0], r.change) for r in changes) == [(k, f"00000000{k}", "inserted") for k in (1, 2, 3)]
+
+
+def test_no_delivery_is_published_after_one_that_could_not_be(spark, tmp_path, monkeypatch):
+    folder, root = f"{tmp_path}/feed", f"{tmp_path}/store"
+    for k in (1, 2, 3):
+        deliver(spark, folder, k, f"00000000{k}")
+
+    def full_disk(before, after, k, root):
+        if k == 2:
+            raise OSError("no space left")
+
+    with monkeypatch.context() as m:
+        m.setattr(rf, "write_changes", full_disk)
+        with pytest.raises(OSError):
+            rf.refresh(spark, folder, root, log_changes=True)
+    assert [e.snap_id for e in st.log_entries(spark, root)] == [0, 1]
+    assert [r.outcome for r in rf.refresh(spark, folder, root).collect()] == ["applied"] * 3
