@@ -47,18 +47,23 @@ def searched_columns(s: catalog.TableSpec) -> list[str]:
     return [c.name for c in s.columns if c.dtype == "string" and (c.name == "name" or c.max_length is None)]
 
 
-def write_search_index(store: Store, root: str) -> DataFrame:
-    """Write how often each word stands in each stored row, sorted by word over the files, so that a
-    search reads few of them; returns the written index."""
+def found_words(store: Store) -> DataFrame:
+    """Every word of every stored row, repeats included: word, table_name and the row's key_values."""
     parts = []
     for s in catalog.SPECS:
         columns = searched_columns(s)
         if columns and s.name in store.paths:
             key = F.array(*[F.col(k).cast("string") for k in s.key])
             parts.append(store.table(s.name).select(F.lit(s.name).alias("table_name"), key.alias("key_values"), words_of(*map(F.col, columns)).alias("words")))
+    # for a plain explode, Spark would search each text once more to leave out rows without words
+    return reduce(DataFrame.union, parts).select(F.explode_outer("words").alias("word"), "table_name", "key_values").where("word is not null")
+
+
+def write_search_index(store: Store, root: str) -> DataFrame:
+    """Write how often each word stands in each stored row, sorted by word over the files, so that a
+    search reads few of them; returns the written index."""
     spark, path, order = store.spark, f"{root}/search/{uuid.uuid4().hex}", ["word", "table_name", "key_values"]
-    found = reduce(DataFrame.union, parts).select(F.explode("words").alias("word"), "table_name", "key_values")
-    counted = found.groupBy(*order).agg(F.count(F.lit(1)).alias("occurrences"))
+    counted = found_words(store).groupBy(*order).agg(F.count(F.lit(1)).alias("occurrences"))
     counted.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
     return spark.read.schema(INDEX).parquet(path)
 
